@@ -13,10 +13,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flatfold.config import (
     EVENT_CLUSTER,
     MAX_SPEC_ROWS,
+    PARTITION_COLUMN,
     SOURCE_CLUSTER,
     SOURCE_COLUMNS,
     USER_FACT_CLUSTER,
@@ -27,7 +29,7 @@ from flatfold.operators.inference import infer_event_schemas
 from flatfold.operators.names import check_spec_names
 from flatfold.operators.projection import event_table_columns, flatten_event, project_source, project_user_fact
 from flatfold.sources.shards import scan_shard, scan_shard_range
-from flatfold.sources.tables import ensure_database, read_table, replace_table, table_exists
+from flatfold.sources.tables import ensure_database, qualified, read_table, replace_table, table_exists
 
 
 @dataclass(frozen=True)
@@ -163,8 +165,13 @@ def initial_load(
     rules: NameRules,
     options: FlattenOptions = FlattenOptions(),
 ) -> DataFrame:
-    """Backfill the source, infer and store the spec, then build every event table and user_fact."""
+    """Backfill the source, infer and store the spec, then build every event table and user_fact.
+
+    A run log of earlier refreshes describes tables that no longer exist once they are
+    rebuilt, so it is dropped.
+    """
     build_source_table(spark, raw_path, start, end, layout)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(layout.database, layout.run_log)}")
     spec = infer_and_store_spec(spark, raw_path, layout, sample_day, rules)
     check_spec_names(spec, rules, layout.source, layout.user_fact)
     events = build_event_tables(spark, layout, rules, options, spec)
@@ -187,3 +194,62 @@ def parse_day(day: str | dt.date) -> dt.date:
     if isinstance(day, dt.date):
         return day
     return dt.datetime.strptime(day.replace("-", ""), "%Y%m%d").date()
+
+
+def partition_counts(spark: SparkSession, database: str, table: str) -> DataFrame:
+    """(event_date, row_count) of every stored date partition of a table."""
+    return read_table(spark, database, table).groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+# Files of one date partition are at most this many before their offsets are broadcast.
+MAX_FILES_PER_DATE = 100_000
+
+
+def stored_positions(spark: SparkSession, database: str, table: str, day: str, keys: list[str]) -> DataFrame:
+    """Each row of one date partition with its 1-based place in the stored order.
+
+    The stored order is file by file in write-task order (file names carry the task
+    number of the range shuffle) and row by row within a file. Row places come from
+    the Parquet reader's file path and row index; file offsets are a running sum over
+    the per-file row counts, so no single task has to see the whole partition.
+    """
+    rows = read_table(spark, database, table).where(F.col(PARTITION_COLUMN) == F.lit(day).cast("date"))
+    placed = rows.select(
+        PARTITION_COLUMN,
+        *keys,
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.row_index").alias("_row"),
+    )
+    per_file = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    n_files = per_file.count()
+    if n_files > MAX_FILES_PER_DATE:
+        raise ValueError(f"{table} has {n_files} files on {day}, more than {MAX_FILES_PER_DATE}")
+    offsets = per_file.select(
+        "_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_offset")
+    )
+    return placed.join(F.broadcast(offsets), "_file").select(
+        PARTITION_COLUMN, *keys, (F.col("_offset") + F.col("_row") + 1).cast("bigint").alias("position")
+    )
+
+
+def reconcile(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Expected and stored row counts of user_fact and every event table.
+
+    Expected counts come from one grouped pass over the source: all rows for user_fact
+    and the rows of each exact event name for its table.
+    """
+    plan = event_tables(spark, layout)
+    source = read_source(spark, layout)
+    by_name = source.groupBy("event_name").agg(F.count(F.lit(1)).alias("expected_rows"))
+    expected = by_name.where(F.col("event_name").isin(list(plan))).select(
+        F.col("event_name").alias("table_name"), "expected_rows"
+    )
+    expected = expected.unionByName(
+        source.agg(F.lit(layout.user_fact).alias("table_name"), F.count(F.lit(1)).alias("expected_rows"))
+    )
+    stored = table_summary(
+        spark, layout.database, {layout.user_fact: USER_FACT_COLUMNS, **{e: [] for e in plan}}
+    ).select("table_name", F.col("row_count").alias("stored_rows"))
+    return stored.join(expected, "table_name", "left").select(
+        "table_name", F.coalesce("expected_rows", F.lit(0)).cast("bigint").alias("expected_rows"), "stored_rows"
+    )

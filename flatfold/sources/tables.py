@@ -80,6 +80,8 @@ def replace_table(
         spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, retired)}")
     try:
         spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, table)}")
+        if partition_by is not None:
+            _repoint_partitions(spark, database, table)
     except Exception:
         if had_old:
             spark.sql(f"ALTER TABLE {qualified(database, retired)} RENAME TO {qualified(database, table)}")
@@ -88,6 +90,30 @@ def replace_table(
         spark.sql(f"DROP TABLE IF EXISTS {qualified(database, retired)}")
 
 
+def table_location(spark: SparkSession, database: str, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
+    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
+
+
+def _repoint_partitions(spark: SparkSession, database: str, table: str) -> None:
+    """Point every partition of a renamed managed table at its folder under the new location.
+
+    A metastore-backed catalog moves partition locations with the table; Spark's in-memory
+    catalog moves the folder but keeps the old partition locations, which would make the
+    renamed table read as empty. The partition values here are dates, so their folder
+    names need no escaping.
+    """
+    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
+        return
+    root = table_location(spark, database, table).rstrip("/")
+    for (spec,) in spark.sql(f"SHOW PARTITIONS {qualified(database, table)}").collect():
+        column, value = spec.split("=", 1)
+        spark.sql(
+            f"ALTER TABLE {qualified(database, table)} PARTITION ({quote(column)} = '{value}') "
+            f"SET LOCATION '{root}/{spec}'"
+        )
+
+
 def read_table(
     spark: SparkSession, database: str, table: str, columns: list[str] | None = None
 ) -> DataFrame:

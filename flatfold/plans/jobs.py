@@ -415,3 +415,12 @@ def evolve_event_tables(spark: SparkSession, folder: str) -> DataFrame:
     layout, _ = load_tables(spark, folder, "evolve_event_tables", end=ALL_SHARDS_END)
     later = spec_on(spark, folder, LATER_SAMPLE_DAY, B.read_source(spark, layout))
     return EV.evolve_event_tables(spark, layout, later)
+
+
+def append_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Append one more shard to a stored source table, its columns handed over in reverse order."""
+    layout = layout_for("append_table", folder)
+    B.build_source_table(spark, raw_path(folder), HISTORY_START, FIRST_LOAD_END, layout)
+    extra = PR.project_source(SH.scan_shard(spark, raw_path(folder), FIRST_LOAD_END))
+    TB.append_table(extra.select(*reversed(extra.columns)), layout.database, layout.source, cluster=config.SOURCE_CLUSTER)
+    return B.read_source(spark, layout)

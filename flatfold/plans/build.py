@@ -9,6 +9,7 @@ events.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -127,6 +128,7 @@ def build_event_tables(
     rules: NameRules,
     options: FlattenOptions = FlattenOptions(),
     spec: DataFrame | None = None,
+    parallel_tables: int = 4,
 ) -> DataFrame:
     """One wide, typed table per spec event over the whole source history.
 
@@ -140,11 +142,16 @@ def build_event_tables(
     if clashes:
         raise ValueError(f"event names collide with reserved tables: {sorted(clashes)}")
     source = read_source(spark, layout)
-    written: dict[str, list[str]] = {}
-    for name, keys in plan.items():
-        rows = event_table_plan(source, name, keys, rules, options)
-        replace_table(rows, layout.database, name, cluster=EVENT_CLUSTER)
-        written[name] = event_table_columns(keys, rules.extras_for(name))
+
+    def build_one(item: tuple[str, list[tuple[str, str]]]) -> tuple[str, list[str]]:
+        name, keys = item
+        replace_table(event_table_plan(source, name, keys, rules, options), layout.database, name, cluster=EVENT_CLUSTER)
+        return name, event_table_columns(keys, rules.extras_for(name))
+
+    # Tables are independent, so a few are written at once: small events' tables leave
+    # most executors idle when built one after another.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        written = dict(pool.map(build_one, plan.items()))
     return table_summary(spark, layout.database, written)
 
 
@@ -173,7 +180,6 @@ def initial_load(
     build_source_table(spark, raw_path, start, end, layout)
     spark.sql(f"DROP TABLE IF EXISTS {qualified(layout.database, layout.run_log)}")
     spec = infer_and_store_spec(spark, raw_path, layout, sample_day, rules)
-    check_spec_names(spec, rules, layout.source, layout.user_fact)
     events = build_event_tables(spark, layout, rules, options, spec)
     build_user_fact(spark, layout, options.on_duplicate)
     base = table_summary(

@@ -20,7 +20,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -104,6 +104,8 @@ class RunLog:
             self.attempt = last
             self.resuming = True
         self.current = [r for r in entries if r["attempt"] == self.attempt]
+        # Marks read in this run, before any of its appends to that table.
+        self.marks: dict[str, int | None] = {}
 
     def _entries(self) -> list:
         df = read_table(self.spark, self.layout.database, self.layout.run_log)
@@ -125,7 +127,7 @@ class RunLog:
         row = (self.as_of_us, self.attempt, table, status, mark_before, rows, mark_after, list(dates))
         df = self.spark.createDataFrame([row], LOG_SCHEMA)
         write_partitioned(df, self.layout.database, self.layout.run_log, "append", partition_by=None)
-        self.current = [*self.current, df.collect()[0]]
+        self.current = [*self.current, Row(**dict(zip(LOG_SCHEMA.names, row)))]
 
     def finish_run(self) -> None:
         self.write(RUN_DONE, "done", None)
@@ -151,6 +153,16 @@ def _remove_partial_append(spark: SparkSession, layout: Layout, table: str, mark
     spark.sql(f"DROP TABLE IF EXISTS {qualified(layout.database, staging)}")
 
 
+def start_mark(run: RunLog, table: str) -> tuple[int | None, bool]:
+    """The mark a table's append starts from, and whether a partial append must be removed first."""
+    partial = run.started(table)
+    if partial is not None:
+        return partial["mark_before"], True
+    if table not in run.marks:
+        run.marks[table] = high_water_mark(read_table(run.spark, run.layout.database, table, ["event_timestamp"]))
+    return run.marks[table], False
+
+
 def logged_append(
     run: RunLog,
     table: str,
@@ -163,12 +175,9 @@ def logged_append(
     finished = run.done(table)
     if finished is not None:
         return TableRefresh(table, finished["rows_appended"], finished["mark_after"], finished["mark_before"])
-    partial = run.started(table)
-    if partial is not None:
-        mark = partial["mark_before"]
-        _remove_partial_append(spark, layout, table, mark, partial["dates"])
-    else:
-        mark = high_water_mark(read_table(spark, layout.database, table, ["event_timestamp"]))
+    mark, partial = start_mark(run, table)
+    if partial:
+        _remove_partial_append(spark, layout, table, mark, run.started(table)["dates"])
     if window_start_us is not None and mark is not None and mark < window_start_us:
         log.warning(
             "%s: mark %s is older than the first shard read (%s); rows in between are not loaded",
@@ -183,8 +192,8 @@ def logged_append(
         F.array_sort(F.collect_set(PARTITION_COLUMN)).alias("dates"),
     ).first()
     n, top, dates = stats["n"], stats["top"], stats["dates"] or []
-    run.write(table, "started", mark, dates=dates)
     if n:
+        run.write(table, "started", mark, dates=dates)
         append_table(rows, layout.database, table, cluster=cluster)
     after = top if mark is None or (top is not None and top > mark) else mark
     run.write(table, "done", mark, n, after, dates)
@@ -227,11 +236,11 @@ class Refresher:
         source = read_source(self.spark, self.layout)
         return project_user_fact(self._bounded(source, mark), self.options.on_duplicate)
 
-    def event_rows(self, name: str, keys: list[tuple[str, str]]) -> Callable[[int | None], DataFrame]:
+    def event_rows(self, name: str, keys: list[tuple[str, str]], source: DataFrame | None = None):
         def rows(mark: int | None) -> DataFrame:
-            source = self._bounded(read_source(self.spark, self.layout), mark)
+            base = read_source(self.spark, self.layout) if source is None else source
             return flatten_event(
-                source,
+                self._bounded(base, mark),
                 name,
                 keys,
                 self.rules.extras_for(name),
@@ -241,6 +250,24 @@ class Refresher:
 
         return rows
 
+    def stage_delta(self, plan: dict[str, list[tuple[str, str]]]) -> DataFrame | None:
+        """Store once the source rows any pending event table still needs, and read them back.
+
+        Every pending table's append starts at its own mark, so the rows above the lowest
+        of those marks and below the cutoff cover all of them. Writing that slice once
+        means each table's append reads a day or two of rows instead of the whole history,
+        and the stored slice cuts the lineage, so a lost executor never re-reads the source.
+        """
+        pending = [e for e in plan if self.run.done(e) is None]
+        if not pending:
+            return None
+        marks = [start_mark(self.run, e)[0] for e in pending]
+        low = None if any(m is None for m in marks) else min(marks)
+        slice_ = self._bounded(read_source(self.spark, self.layout), low).where(F.col("event_name").isin(pending))
+        table = f"{self.layout.source}__delta"
+        replace_table(slice_.select(*SOURCE_COLUMNS), self.layout.database, table)
+        return read_table(self.spark, self.layout.database, table, SOURCE_COLUMNS)
+
     def refresh_source(self) -> TableRefresh:
         first, _ = recent_shard_window(self.as_of, self.lookback_days)
         r = logged_append(self.run, self.layout.source, self.source_rows, SOURCE_CLUSTER, suffix_start_micros(first))
@@ -254,8 +281,10 @@ class Refresher:
 
     def refresh_event_tables(self) -> list[TableRefresh]:
         out = []
-        for name, keys in event_tables(self.spark, self.layout).items():
-            r = logged_append(self.run, name, self.event_rows(name, keys), EVENT_CLUSTER)
+        plan = event_tables(self.spark, self.layout)
+        delta = self.stage_delta(plan)
+        for name, keys in plan.items():
+            r = logged_append(self.run, name, self.event_rows(name, keys, delta), EVENT_CLUSTER)
             self.results[name] = r
             out.append(r)
         return out

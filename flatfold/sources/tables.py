@@ -45,6 +45,16 @@ def cluster_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_C
     return df.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
+def rebalance_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_COLUMN) -> DataFrame:
+    """Group rows of a day into a few evenly sized tasks and sort each on the clustering keys.
+
+    Used for appends, which are a day or two of rows: adaptive execution splits a heavy day
+    into several tasks and merges light days, without the sampling pass a range shuffle needs.
+    """
+    order = [partition_by, *keys]
+    return df.hint("rebalance", partition_by).sortWithinPartitions(*order)
+
+
 def write_partitioned(
     df: DataFrame, database: str, table: str, mode: str, partition_by: str | None = PARTITION_COLUMN
 ) -> None:
@@ -156,7 +166,7 @@ def append_table(
         raise ValueError(f"append to {table}: missing {sorted(missing)}, unexpected {sorted(extra)}")
     out = df.select(*target)
     if cluster is not None:
-        out = cluster_rows(out, cluster, partition_by)
+        out = rebalance_rows(out, cluster, partition_by)
     write_partitioned(out, database, table, "append", partition_by)
 
 

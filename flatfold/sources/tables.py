@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ def ensure_database(spark: SparkSession, database: str) -> None:
 
 
 def table_exists(spark: SparkSession, database: str, table: str) -> bool:
-    return spark.catalog.tableExists(table, database)
+    return spark.catalog.tableExists(f"{quote(database)}.{quote(table)}")
 
 
 def cluster_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_COLUMN) -> DataFrame:
@@ -173,22 +174,30 @@ def append_table(
 def overwrite_partitions(df: DataFrame, database: str, table: str, dates: list) -> None:
     """Replace exactly the given event_date partitions with df's rows; others stay untouched.
 
-    Dates among ``dates`` for which df has no row are dropped, so they end empty.
+    Each date is one static-partition ``INSERT OVERWRITE``, which can only replace the
+    files of that partition. Dates for which df has no row are dropped, so they end empty.
     """
     spark = df.sparkSession
     target = table_columns(spark, database, table)
-    wanted = F.col(PARTITION_COLUMN).isin([F.lit(d).cast("date") for d in dates])
-    out = df.where(wanted).select(*target)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(qualified(database, table))
-    )
-    present = {r[0] for r in out.select(PARTITION_COLUMN).distinct().collect()}
-    for d in dates:
-        day = dt.date.fromisoformat(d) if isinstance(d, str) else d
-        if day not in present:
-            spark.sql(
-                f"ALTER TABLE {qualified(database, table)} DROP IF EXISTS "
-                f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
-            )
+    values = [c for c in target if c != PARTITION_COLUMN]
+    days = sorted({dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates})
+    rows = df.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in days])).select(*target)
+    present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createOrReplaceTempView(view)
+    try:
+        for day in days:
+            if day in present:
+                spark.sql(
+                    f"INSERT OVERWRITE TABLE {qualified(database, table)} "
+                    f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}') "
+                    f"SELECT {', '.join(quote(c) for c in values)} FROM {view} "
+                    f"WHERE {PARTITION_COLUMN} = DATE'{day.isoformat()}'"
+                )
+            else:
+                spark.sql(
+                    f"ALTER TABLE {qualified(database, table)} DROP IF EXISTS "
+                    f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
+                )
+    finally:
+        spark.catalog.dropTempView(view)

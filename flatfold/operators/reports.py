@@ -24,6 +24,51 @@ SKETCH_RSD = 0.01
 MAX_BROADCAST_KEYS = 200_000
 
 
+# The same results stated in plain SQL over the raw export, used to test the reports.
+DAILY_EVENT_COUNTS_SQL = """
+SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date, event_name,
+       CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS n_users
+FROM intraday_events
+GROUP BY 1, 2
+"""
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT CAST(strptime(event_date, '%Y%m%d') AS DATE) AS event_date,
+       CAST(count(DISTINCT user_pseudo_id) AS BIGINT) AS n_users, CAST(count(*) AS BIGINT) AS n_events
+FROM intraday_events
+GROUP BY 1
+"""
+
+LATE_ROW_REPORT_SQL = """
+SELECT shard_suffix, days_off, CAST(count(*) AS BIGINT) AS n_rows
+FROM (
+  SELECT shard_suffix,
+         CAST(CAST(strptime(shard_suffix, '%Y%m%d') AS DATE) - CAST(strptime(event_date, '%Y%m%d') AS DATE) AS INTEGER)
+           AS days_off
+  FROM intraday_events
+)
+WHERE days_off <> 0
+GROUP BY 1, 2
+"""
+
+SHARD_COVERAGE_REPORT_SQL = """
+WITH days AS (
+  SELECT strftime(d, '%Y%m%d') AS shard_suffix
+  FROM generate_series(
+    TIMESTAMP '2026-01-12',
+    (SELECT CAST(strptime(max(shard_suffix), '%Y%m%d') AS TIMESTAMP) FROM intraday_events),
+    INTERVAL 1 DAY) AS t(d)
+)
+SELECT days.shard_suffix,
+       CAST(count(e.shard_suffix) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE e.event_date < e.shard_suffix) AS BIGINT) AS n_late,
+       min(e.event_timestamp) AS min_ts,
+       max(e.event_timestamp) AS max_ts
+FROM days LEFT JOIN intraday_events AS e ON e.shard_suffix = days.shard_suffix
+GROUP BY 1
+"""
+
+
 def daily_event_counts(source: DataFrame) -> DataFrame:
     """Rows and distinct non-null users per (event_date, event_name); a null name is its own group."""
     return source.groupBy("event_date", "event_name").agg(

@@ -68,6 +68,61 @@ FROM days LEFT JOIN intraday_events AS e ON e.shard_suffix = days.shard_suffix
 GROUP BY 1
 """
 
+SESSION_SUMMARY_SQL = """
+WITH uf AS (
+  SELECT user_pseudo_id, event_name, event_timestamp,
+         list_filter(event_params, lambda x: x.key = 'ga_session_id')[1].value.int_value AS ga_session_id,
+         list_filter(event_params, lambda x: x.key = 'ga_session_number')[1].value.int_value AS ga_session_number
+  FROM intraday_events
+)
+SELECT user_pseudo_id, ga_session_id, max(ga_session_number) AS ga_session_number,
+       min(event_timestamp) AS first_ts, max(event_timestamp) AS last_ts,
+       CAST(count(*) AS BIGINT) AS n_events, CAST(count(DISTINCT event_name) AS BIGINT) AS n_event_names
+FROM uf
+WHERE user_pseudo_id IS NOT NULL AND ga_session_id IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LATEST_USER_PROFILE_SQL = """
+SELECT user_pseudo_id, min(event_timestamp) AS first_ts, max(event_timestamp) AS last_ts,
+       CAST(count(*) AS BIGINT) AS n_events,
+       (max({'t': event_timestamp, 'v': app_info.version}) FILTER (WHERE app_info.version IS NOT NULL)).v AS version,
+       (max({'t': event_timestamp, 'v': geo.country}) FILTER (WHERE geo.country IS NOT NULL)).v AS country,
+       (max({'t': event_timestamp, 'v': platform}) FILTER (WHERE platform IS NOT NULL)).v AS platform,
+       (max({'t': event_timestamp, 'v': device.mobile_model_name}) FILTER (WHERE device.mobile_model_name IS NOT NULL)).v
+         AS mobile_model_name
+FROM intraday_events
+WHERE user_pseudo_id IS NOT NULL
+GROUP BY 1
+"""
+
+PARAM_TYPE_AUDIT_SQL = """
+WITH entries AS (
+  SELECT event_name, e.key AS key, e.value.string_value AS s, e.value.int_value AS i, e.value.double_value AS d,
+         trim(e.value.string_value, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS t
+  FROM (SELECT event_name, unnest(event_params) AS e FROM intraday_events)
+),
+kinds AS (
+  SELECT event_name, key,
+         CASE WHEN s IS NOT NULL AND regexp_full_match(t, '[+-]?[0-9]+') AND TRY_CAST(t AS BIGINT) IS NOT NULL
+                THEN 'cast_int'
+              WHEN s IS NOT NULL THEN 'string'
+              WHEN i IS NOT NULL THEN 'int'
+              WHEN d IS NOT NULL AND NOT isnan(d) THEN 'double'
+              ELSE 'untyped' END AS kind
+  FROM entries
+  WHERE event_name IS NOT NULL AND key IS NOT NULL
+)
+SELECT event_name, key, CAST(count(*) AS BIGINT) AS n_entries,
+       CAST(count(*) FILTER (WHERE kind = 'cast_int') AS BIGINT) AS n_cast_int,
+       CAST(count(*) FILTER (WHERE kind = 'string') AS BIGINT) AS n_string,
+       CAST(count(*) FILTER (WHERE kind = 'int') AS BIGINT) AS n_int,
+       CAST(count(*) FILTER (WHERE kind = 'double') AS BIGINT) AS n_double,
+       CAST(count(*) FILTER (WHERE kind = 'untyped') AS BIGINT) AS n_untyped
+FROM kinds
+GROUP BY 1, 2
+"""
+
 
 def daily_event_counts(source: DataFrame) -> DataFrame:
     """Rows and distinct non-null users per (event_date, event_name); a null name is its own group."""

@@ -14,6 +14,9 @@ CASES = {
     "daily_active_users": reports.DAILY_ACTIVE_USERS_SQL,
     "late_row_report": reports.LATE_ROW_REPORT_SQL,
     "shard_coverage_report": reports.SHARD_COVERAGE_REPORT_SQL,
+    "session_summary": reports.SESSION_SUMMARY_SQL,
+    "latest_user_profile": reports.LATEST_USER_PROFILE_SQL,
+    "param_type_audit": reports.PARAM_TYPE_AUDIT_SQL,
 }
 
 

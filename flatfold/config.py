@@ -231,10 +231,10 @@ def rules_from_table(rules: DataFrame) -> NameRules:
 
     The table is a handful of settings rows; its size is checked before it is collected.
     """
-    n = rules.count()
-    if n > MAX_SPEC_ROWS:
-        raise ValueError(f"name rules table has {n} rows, more than {MAX_SPEC_ROWS}")
-    rows = rules.select("rule_id", "rule", "event_name", "name").orderBy("rule_id").collect()
+    rows = rules.select("rule_id", "rule", "event_name", "name").limit(MAX_SPEC_ROWS + 1).collect()
+    if len(rows) > MAX_SPEC_ROWS:
+        raise ValueError(f"name rules table has more than {MAX_SPEC_ROWS} rows")
+    rows = sorted(rows, key=lambda r: r["rule_id"])
     events = tuple(r["name"] for r in rows if r["rule"] == "exclude_event")
     params = tuple(r["name"] for r in rows if r["rule"] == "exclude_param")
     extras: dict[str, list[str]] = {}

@@ -72,11 +72,11 @@ def build_source_table(spark: SparkSession, raw_path: str, start: str, end: str,
 
 def spec_rows(spec: DataFrame) -> dict[str, list[tuple[str, str]]]:
     """Collect a spec for planning: one row per output column, size checked first."""
-    n = spec.count()
-    if n > MAX_SPEC_ROWS:
-        raise ValueError(f"spec has {n} rows, more than {MAX_SPEC_ROWS}; narrow the name rules")
+    rows = spec.select("event_name", "key", "kind").limit(MAX_SPEC_ROWS + 1).collect()
+    if len(rows) > MAX_SPEC_ROWS:
+        raise ValueError(f"spec has more than {MAX_SPEC_ROWS} rows; narrow the name rules")
     by_event: dict[str, list[tuple[str, str]]] = {}
-    for r in spec.select("event_name", "key", "kind").collect():
+    for r in rows:
         by_event.setdefault(r["event_name"], []).append((r["key"], r["kind"]))
     return {e: sorted(v) for e, v in sorted(by_event.items())}
 

@@ -84,7 +84,14 @@ def user_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def spec_on(spark: SparkSession, folder: str, day: str, source: DataFrame | None = None) -> DataFrame:
     """The inferred (event_name, key, kind) spec of one sample day."""
-    source = all_source(spark, folder) if source is None else source
+    if source is None:
+        # Only the sample day's rows are typed; selecting them on the raw date text lets the
+        # Parquet reader skip the other days before any parsing.
+        source = PR.project_source(
+            SH.scan_shard_range(spark, raw_path(folder), HISTORY_START, ALL_SHARDS_END).where(
+                F.col("event_date") == F.lit(day)
+            )
+        )
     shard = SH.scan_shard(spark, raw_path(folder), day)
     return INF.infer_event_schemas(shard, source, day, name_rules(spark, folder))
 
@@ -205,7 +212,7 @@ def session_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def _flatten_inferred(spark: SparkSession, folder: str, event: str) -> DataFrame:
     source = all_source(spark, folder)
-    spec = spec_on(spark, folder, SAMPLE_DAY, source).where(F.col("event_name") == F.lit(event))
+    spec = spec_on(spark, folder, SAMPLE_DAY).where(F.col("event_name") == F.lit(event))
     keys = B.spec_rows(spec).get(event, [])
     rules = name_rules(spark, folder)
     return PR.flatten_event(source, event, keys, rules.extras_for(event), OPTIONS.on_error, OPTIONS.on_duplicate)
@@ -292,8 +299,7 @@ def repeated_param_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
-    source = all_source(spark, folder)
-    return R.schema_drift_report(spec_on(spark, folder, SAMPLE_DAY, source), spec_on(spark, folder, LATER_SAMPLE_DAY, source))
+    return R.schema_drift_report(spec_on(spark, folder, SAMPLE_DAY), spec_on(spark, folder, LATER_SAMPLE_DAY))
 
 
 def purchase_revenue_by_day_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,7 +310,7 @@ def uncastable_param_values(spark: SparkSession, folder: str) -> DataFrame:
     """Offending integer texts per pair; their source rows are kept in a quarantine table."""
     layout = layout_for("uncastable_param_values", folder)
     source = all_source(spark, folder)
-    bad = R.uncastable_rows(source, spec_on(spark, folder, SAMPLE_DAY, source))
+    bad = R.uncastable_rows(source, spec_on(spark, folder, SAMPLE_DAY))
     TB.replace_table(bad, layout.database, "quarantine", partition_by=config.PARTITION_COLUMN)
     return R.uncastable_param_values(TB.read_table(spark, layout.database, "quarantine"))
 

@@ -22,7 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatfold.llm.components import components
@@ -279,6 +279,19 @@ def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT)
     )
 
 
+def one_of_each(docs: DataFrame, length: int = WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each linked group, the one with the smallest doc_id.
+
+    Of rows that repeat an id, the one with the smallest text stays. Rows with a null id all stay.
+    """
+    linked = link_documents(docs, length, percent).groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
+    marked = stored(linked.where("times > 1 or component_id <> doc_id"), "surplus")
+    again = docs.join(marked.where("component_id = doc_id"), "doc_id", "left_semi")
+    first = Window.partitionBy("doc_id").orderBy(*(F.col(c) for c in ["text", *docs.columns]))
+    once = again.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
+    return docs.join(marked, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+
+
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents grouped by links of at least 90 % similarity of their three-word shingles."""
     return link_documents(spark.read.parquet(f"{folder}/documents.parquet"))

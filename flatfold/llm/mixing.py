@@ -45,8 +45,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_
         # The level if all sources before this one are capped and this one isn't.
         .withColumn("level", (F.col("words") - F.col("capped")) / F.col("open"))
     )
-    level = F.min(F.when(F.col("level") <= F.col("reach"), F.col("level"))).over(whole)
-    target = F.least(F.col("cap"), F.coalesce(level, F.col("reach")) * F.col("weight"))
+    first_open = F.min(F.when(F.col("level") <= F.col("reach"), F.struct("reach", "place", "level"))).over(whole)
+    target = F.least(F.col("cap"), F.coalesce(first_open["level"], F.col("reach")) * F.col("weight"))
     return summed.withColumn("target", target).select("source", "source_size", "target")
 
 

@@ -7,11 +7,13 @@ policy, or asking what one rule costs, therefore never reads the texts again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatfold.llm.storage import stored
 from flatfold.llm.words import WORD_BREAKS, split_words, without
 
 SYMBOLS = "#*$%&|<>"
@@ -38,6 +40,12 @@ def mask_of(rules: tuple[str, ...]) -> int:
     return sum(1 << place for place, rule in enumerate(RULES) if rule in rules)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value bound to a lambda, so that it is evaluated once wherever the
+    optimizer moves the expression."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _covered_words(windows: Column) -> Column:
     """Words inside the three-word windows whose hash occurs at least twice in ``windows``.
 
@@ -57,26 +65,29 @@ def _covered_words(windows: Column) -> Column:
         steps = F.transform(places, lambda place, at: F.least(F.lit(3), F.coalesce(F.get(places, at + 1) - place, F.lit(3))))
         return F.aggregate(steps, F.lit(0), lambda covered, step: covered + step)
 
-    def once(value: Column, use) -> Column:
-        # An array of one value bound by a lambda: ``use`` sees the value evaluated once.
-        return F.get(F.transform(F.array(value), use), F.lit(0))
+    return _once(placed, lambda around: _once(F.sort_array(F.transform(repeats(around), lambda window: window["place"])), total))
+
 
-    return once(placed, lambda around: once(F.sort_array(F.transform(repeats(around), lambda window: window["place"])), total))
+def _windows(hashes: Column) -> Column:
+    """Hashes of all windows of three neighbours."""
+
+    def shifted(by: int) -> Column:
+        return F.slice(hashes, F.lit(1 + by), F.size(hashes))
+
+    pairs = F.zip_with(hashes, shifted(1), lambda first, second: F.xxhash64(first, second))
+    triples = F.zip_with(pairs, shifted(2), lambda pair, third: F.xxhash64(pair, third))
+    return F.slice(triples, F.lit(1), F.greatest(F.size(hashes) - 2, F.lit(0)))
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the measurements of each whole text as longs. A null text has no words or lines."""
     whole = F.coalesce(F.col(text), F.lit(""))
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    word_hashes = F.transform(split_words(F.col(text)), lambda word: F.xxhash64(word))
-    hashed = docs.drop(*MEASURES, "_lines", "_hashes", "_windows").withColumns({"_lines": lines, "_hashes": word_hashes})
-    windows = F.transform(
-        F.slice(F.col("_hashes"), F.lit(1), F.greatest(F.size("_hashes") - 2, F.lit(0))),
-        lambda first, at: F.xxhash64(first, F.get(F.col("_hashes"), at + 1), F.get(F.col("_hashes"), at + 2)),
-    )
+    hashes = F.transform(split_words(F.col(text)), lambda word: F.xxhash64(word))
+    hashed = docs.drop(*MEASURES, "_lines", "_hashes", "_windows").withColumns({"_lines": lines, "_hashes": hashes})
     repeated = F.when(F.size(F.array_distinct("_windows")) < F.size("_windows"), _covered_words(F.col("_windows"))).otherwise(0)
     return (
-        hashed.withColumn("_windows", windows)
+        hashed.withColumn("_windows", _windows(F.col("_hashes")))
         .withColumns(
             {
                 "n_words": F.size("_hashes").cast("long"),
@@ -122,9 +133,9 @@ def ablation(rows: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
 
 
 def passing(docs: DataFrame, version: int = LATEST_POLICY) -> DataFrame:
-    """The documents that the policy keeps, with their own columns."""
-    kept = ledger(docs.withColumn("_row", F.struct(*docs.columns)).select("_row", F.col("text"))).where(~fails(POLICIES[version]))
-    return kept.select("_row.*")
+    """The documents that the policy keeps, with their own columns. The ledger is stored before the policy reads it."""
+    rows = ledger(docs.select(F.struct(*docs.columns).alias("document"), "text"))
+    return stored(rows.select("document", "failures"), "ledger").where(~fails(POLICIES[version])).select("document.*")
 
 
 def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,9 +61,9 @@ def mix_counts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repea
 
     Null texts have size 0, null is a source of its own, and rows that repeat an id and a text are
     drawn alike. Other columns are carried along, except that ones named like the added columns
-    are replaced.
+    or ``target_source`` are replaced or dropped.
     """
-    added = ("size", "source_size", "target", "copies")
+    added = ("size", "source_size", "target", "copies", "target_source")
     rows = docs.drop(*added).withColumn("size", count_words(F.col("text")))
     targets = stored(source_targets(rows.select("source", "size"), weights, most_repeats), "source-targets")
     targets = targets.withColumnRenamed("source", "target_source")
@@ -77,9 +77,9 @@ def mix_counts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repea
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most_repeats: float = MOST_REPEATS, seed: int = 0) -> DataFrame:
     """The mixture itself: every document as often as it was drawn, with the columns of ``docs``."""
-    counted = mix_counts(docs, weights, most_repeats, seed)
-    repeated = counted.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
-    return repeated.select(*docs.columns)
+    own = docs.select("doc_id", "text", "source", F.struct(*docs.columns).alias("document"))
+    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return mix_counts(own, weights, most_repeats, seed).select("document", repeats.alias("copy")).select("document.*")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,11 +155,12 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with the secrets taken out of their texts and ``n_chars`` brought up to date."""
-    clean = scan(docs).withColumn("text", F.col("redacted"))
+    found = scan(docs.toDF(*(f"own_{name}" for name in docs.columns)), "own_text")
+    changed = {"text": F.col("redacted")}
     if "n_chars" in docs.columns:
-        changed = F.size("secrets") > 0
-        clean = clean.withColumn("n_chars", F.when(changed, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return clean.select(*docs.columns)
+        length = F.length("redacted").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.size("secrets") > 0, length).otherwise(F.col("own_n_chars"))
+    return found.select(*(changed.get(name, F.col(f"own_{name}")).alias(name) for name in docs.columns))
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

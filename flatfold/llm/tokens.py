@@ -17,6 +17,8 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatfold.llm.storage import stored
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL_TOKENS = {"<|endoftext|>": 50256}
@@ -89,4 +91,6 @@ def context_limits(histogram: DataFrame, block: int = 1024) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Exact token totals, quantiles and truncated totals of the documents for every context limit."""
-    return context_limits(length_histogram(spark.read.parquet(f"{folder}/documents.parquet")))
+    histogram = length_histogram(spark.read.parquet(f"{folder}/documents.parquet"))
+    # Stored, since the limits read it twice and the texts should be encoded once.
+    return context_limits(stored(histogram, "token-lengths"))

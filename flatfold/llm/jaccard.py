@@ -4,8 +4,9 @@ Two sets of sizes s and t with similarity r differ in at most ``(1 - r) / (1 + r
 The universe of shingles is hashed into more segments than that, with a scheme for each band of
 sizes, so that two similar sets must agree in at least one segment. A segment may also allow one
 difference, by indexing its subsets with one element deleted; it then counts for two. An allocation
-by expected cost decides how many segments do. Sets that share a signature are candidates; links
-are verified on the texts.
+by expected cost decides how many segments do, and how many more there are than needed, which lets
+most sets leave out their empty segments. Sets that share a signature are candidates; links are
+verified on the texts.
 
 Nothing grows with the square of a group of copies. Equal sets are one node. Candidates are first
 compared with one pivot per signature, the most central set; components of these links are formed.
@@ -37,6 +38,9 @@ FEW = 8
 #: Counters for how frequent shingles are; they only order shingles, so sharing a counter is harmless.
 COUNTERS = 1 << 20
 
+#: What comparing two texts costs, in signatures stored.
+COMPARISON = 20
+
 _LOWER_CODES = BYTE_CODES[LOWER]
 _SEEDS = np.random.default_rng(90).integers(1, 1 << 63, 4096, dtype=np.uint64) | np.uint64(1)
 _HALF = np.uint64(32)
@@ -74,40 +78,58 @@ def size_bands(percent: int) -> list[int]:
 
 @dataclass(frozen=True)
 class Scheme:
-    """Segments of a size band; the first ``loose`` ones allow one difference."""
+    """Segments of a size band; the last ``loose`` ones allow one difference."""
 
     segments: int
     loose: int
 
 
+def most_differences(size: int, other: int, percent: int) -> int:
+    """In how many elements similar sets of these sizes differ at most."""
+    return (100 - percent) * (size + other) // (100 + percent)
+
+
 @lru_cache(maxsize=1024)
 def allocate(largest: int, percent: int, n_sets: int) -> Scheme | None:
     """The cheapest scheme for sets up to ``largest`` that leaves no similar pair out; None if only equal sets are similar.
 
-    Costs are the signatures of a set and the unrelated sets it is expected to meet, which are those
-    that have next to nothing in the same segment.
+    Costs are the signatures of a set at the small end of the band, and the comparisons with unrelated
+    sets when both have so many empty segments that these must be indexed too.
     """
-    differences = (100 - percent) * 2 * largest // (100 + percent)
+    differences = most_differences(largest, largest, percent)
     if not differences:
         return None
-
-    def cost(loose: int) -> float:
-        segments = differences + 1 - loose
-        in_segment = largest / segments
-        by_chance = n_sets * np.exp(-2 * in_segment)
-        return segments + loose * in_segment + by_chance * (segments + loose * 2 * in_segment)
-
-    loose = min(range((differences + 1) // 2 + 1), key=cost)
-    return Scheme(differences + 1 - loose, loose)
+    size = largest * percent / 100
+    loose = np.unique(np.linspace(0, (differences + 1) // 2, 33).astype(np.int64))[:, None]
+    spare = np.unique(np.geomspace(1, differences + 4, 33).astype(np.int64))[None, :]
+    segments = differences + spare - loose
+    inside = size / segments
+    needed = most_differences(int(size), largest, percent) + 1
+    # The weight of empty segments is taken as a multiple of a Poisson number.
+    tight_empty, loose_empty = (segments - loose) * np.exp(-inside), 2 * loose * (1 + inside) * np.exp(-inside)
+    empty = tight_empty + loose_empty
+    multiple = (tight_empty + 2 * loose_empty) / empty
+    expected, limit = empty / multiple, (segments + loose - needed + 1) / multiple
+    crowded = np.where(limit > expected, np.exp(limit - expected + limit * np.log(expected / limit)), 1.0)
+    indexed = np.minimum(1.0, (needed + empty) / (segments + loose)) * (segments + loose * inside)
+    cost = indexed + COMPARISON * limit * crowded * np.minimum(1.0, n_sets * crowded)
+    row, column = np.unravel_index(np.argmin(cost), cost.shape)
+    return Scheme(int(segments[row, column]), int(loose[row, 0]))
 
 
 def signatures(shingles: np.ndarray, percent: int, n_sets: int) -> np.ndarray:
-    """The signatures of a set under the schemes of its own band and of the next, if similar sets reach it."""
+    """The signatures of a set under the schemes of its own band and of the next, if similar sets reach it.
+
+    Segments weigh 1, loose ones 2, and similar sets agree in segments of a total weight above
+    ``spare``. If the set's empty segments weigh no more than that, they are left out, and so are the
+    last segments up to the rest of it: one segment in which both sets agree always remains.
+    """
     firsts = size_bands(percent)
     own = bisect_right(firsts, len(shingles)) - 1
     found = []
     for band in (own, own + 1):
-        scheme = allocate(firsts[band + 1] - 1, percent, n_sets)
+        largest = firsts[band + 1] - 1
+        scheme = allocate(largest, percent, n_sets)
         if scheme is None or (band > own and len(shingles) * 100 // percent < firsts[band]):
             continue
         codes = mixed(shingles * _SEEDS[band])
@@ -115,8 +137,19 @@ def signatures(shingles: np.ndarray, percent: int, n_sets: int) -> np.ndarray:
         low = np.bincount(segment, codes & np.uint64(0xFFFFFFFF), scheme.segments).astype(np.uint64)
         sums = low + (np.bincount(segment, codes >> _HALF, scheme.segments).astype(np.uint64) << _HALF)
         named = np.arange(scheme.segments, dtype=np.uint64) * _SEEDS[1] + _SEEDS[band]
-        found.append(mixed(sums * _SEEDS[2] + named))
-        loose = segment < scheme.loose
+
+        inside = np.bincount(segment, minlength=scheme.segments)
+        weight = np.ones(scheme.segments, np.int64)
+        weight[scheme.segments - scheme.loose :] = 2
+        other = min(largest, len(shingles) * 100 // percent)
+        spare = scheme.segments + scheme.loose - most_differences(len(shingles), other, percent) - 1
+        spare -= int(weight[inside < weight].sum())
+        fewest, used = 0, scheme.segments
+        if spare >= 0:
+            fewest = 1
+            used -= int(np.searchsorted(np.cumsum(weight[::-1]), spare, side="right"))
+        found.append(mixed(sums * _SEEDS[2] + named)[:used][inside[:used] >= fewest])
+        loose = (weight[segment] == 2) & (segment < used) & (inside[segment] > fewest)
         found.append(mixed((sums[segment[loose]] - codes[loose]) * _SEEDS[2] + named[segment[loose]]))
     return np.unique(np.concatenate(found)) if found else np.zeros(0, np.uint64)
 

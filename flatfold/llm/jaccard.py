@@ -69,10 +69,13 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int = WORDS) ->
 
 @lru_cache(maxsize=8)
 def size_bands(percent: int) -> list[int]:
-    """First size of each band. Similar sets lie in one band or in neighbouring ones."""
+    """First size of each band. Similar sets lie in one band or in neighbouring ones.
+
+    A band is twice as wide as similarity reaches, so about half of the sets need the next band too.
+    """
     firsts = [1]
     while firsts[-1] < 1 << 40:
-        firsts.append(firsts[-1] * 100 // percent + 1)
+        firsts.append(firsts[-1] * 100 // percent * 100 // percent + 1)
     return firsts
 
 
@@ -99,12 +102,12 @@ def allocate(largest: int, percent: int, n_sets: int) -> Scheme | None:
     differences = most_differences(largest, largest, percent)
     if not differences:
         return None
-    size = largest * percent / 100
+    size = largest * (percent / 100) ** 2
     loose = np.unique(np.linspace(0, (differences + 1) // 2, 33).astype(np.int64))[:, None]
     spare = np.unique(np.geomspace(1, differences + 4, 33).astype(np.int64))[None, :]
     segments = differences + spare - loose
     inside = size / segments
-    needed = most_differences(int(size), largest, percent) + 1
+    needed = most_differences(int(size), int(size * 100 / percent), percent) + 1
     # The weight of empty segments is taken as a multiple of a Poisson number.
     tight_empty, loose_empty = (segments - loose) * np.exp(-inside), 2 * loose * (1 + inside) * np.exp(-inside)
     empty = tight_empty + loose_empty
@@ -175,6 +178,28 @@ def _sets_of(docs: DataFrame, length: int, percent: int) -> DataFrame:
     return rows.mapInArrow(make, "doc_id long, n long, low long, high long, signatures array<long>")
 
 
+def _repeated(postings: DataFrame) -> DataFrame:
+    """The rows of ``postings`` (key, node, n) whose key occurs again, and the outermost rows of each task.
+
+    All rows are sorted once by key and node. Ranges split a frequent key over several tasks.
+    """
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, follows = None, True
+        for batch in batches:
+            if batch.num_rows:
+                rows = batch if last is None else pa.concat_batches([last, batch])
+                keys = rows.column(0).to_numpy()
+                equal = np.concatenate([[follows], keys[1:] == keys[:-1]])
+                yield rows.slice(0, len(keys) - 1).filter(pa.array(equal[:-1] | equal[1:]))
+                last, follows = rows.slice(len(keys) - 1), bool(equal[-1])
+        if last is not None:
+            yield last
+
+    ordered = postings.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
+    return ordered.mapInArrow(keep, "key long, node long, n long")
+
+
 def _across(rows: DataFrame, allowed: Callable[[Column, Column, Column], Column]) -> DataFrame:
     """(a, b) for nodes of different components that share a key, from ``rows`` (key, node, n, component).
 
@@ -276,10 +301,12 @@ def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT)
     classes = sets.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("node")).where("node is not null")
     classes = stored(classes, "equal-sets")
 
-    first_of_class = sets.select("doc_id", *digest, "signatures").join(classes, digest).where("doc_id = node")
-    postings = first_of_class.select(F.explode("signatures").alias("key"), "node", "n")
-    buckets = postings.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = stored(postings.join(buckets, "key"), "shared-signatures")
+    copies = stored(sets.select("doc_id", *digest).join(classes, digest).where("doc_id <> node").select("doc_id", *digest), "equal-copies")
+    first_of_class = sets.where("doc_id is not null").join(copies, ["doc_id", *digest], "left_anti")
+    postings = first_of_class.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("node"), "n")
+    repeated = stored(_repeated(postings), "repeated-signatures")
+    buckets = repeated.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    shared = stored(repeated.join(buckets, "key"), "shared-signatures")
     centrality = shared.groupBy("node").agg(F.sum("members").alias("met"))
     texts = stored(docs.join(centrality, F.col("doc_id") == F.col("node"), "left_semi").withColumnRenamed("doc_id", "node"), "candidate-texts")
 

@@ -36,7 +36,7 @@ PERCENT = 90
 #: Up to this many sets with one signature are compared pair by pair across components.
 FEW = 8
 #: Counters for how frequent shingles are; they only order shingles, so sharing a counter is harmless.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 18
 
 #: What comparing two texts costs, in signatures stored.
 COMPARISON = 20

@@ -206,10 +206,6 @@ DEFAULT_EXTRA_COLUMNS = {
     "first_open": ["advertising_id", "time_zone_offset_seconds"],
 }
 
-# A spec or event list larger than this is refused rather than planned: each spec row
-# becomes a column and each event a table, so the plan itself grows with them.
-MAX_SPEC_ROWS = 20_000
-
 
 @dataclass(frozen=True)
 class NameRules:
@@ -229,11 +225,9 @@ class NameRules:
 def rules_from_table(rules: DataFrame) -> NameRules:
     """Read name rules from a (rule_id, rule, event_name, name) table.
 
-    The table is a handful of settings rows; its size is checked before it is collected.
+    The table is a handful of settings rows.
     """
-    rows = rules.select("rule_id", "rule", "event_name", "name").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"name rules table has more than {MAX_SPEC_ROWS} rows")
+    rows = rules.select("rule_id", "rule", "event_name", "name").collect()
     rows = sorted(rows, key=lambda r: r["rule_id"])
     events = tuple(r["name"] for r in rows if r["rule"] == "exclude_event")
     params = tuple(r["name"] for r in rows if r["rule"] == "exclude_param")

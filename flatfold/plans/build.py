@@ -18,7 +18,6 @@ from pyspark.sql.window import Window
 
 from flatfold.config import (
     EVENT_CLUSTER,
-    MAX_SPEC_ROWS,
     PARTITION_COLUMN,
     SOURCE_CLUSTER,
     SOURCE_COLUMNS,
@@ -71,10 +70,8 @@ def build_source_table(spark: SparkSession, raw_path: str, start: str, end: str,
 
 
 def spec_rows(spec: DataFrame) -> dict[str, list[tuple[str, str]]]:
-    """Collect a spec for planning: one row per output column, size checked first."""
-    rows = spec.select("event_name", "key", "kind").limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"spec has more than {MAX_SPEC_ROWS} rows; narrow the name rules")
+    """A spec for planning, which has one row per output column."""
+    rows = spec.select("event_name", "key", "kind").collect()
     by_event: dict[str, list[tuple[str, str]]] = {}
     for r in rows:
         by_event.setdefault(r["event_name"], []).append((r["key"], r["kind"]))
@@ -97,6 +94,7 @@ def infer_and_store_spec(
     """Infer the spec of a sample day from its shard and the stored source, and store it."""
     shard = scan_shard(spark, raw_path, sample_day.replace("-", ""))
     spec = infer_event_schemas(shard, read_source(spark, layout), sample_day, rules)
+    check_spec_names(spec, rules, layout.source, layout.user_fact)
     return store_spec(spec, layout)
 
 
@@ -207,10 +205,6 @@ def partition_counts(spark: SparkSession, database: str, table: str) -> DataFram
     return read_table(spark, database, table).groupBy(PARTITION_COLUMN).agg(F.count(F.lit(1)).alias("row_count"))
 
 
-# Files of one date partition are at most this many before their offsets are broadcast.
-MAX_FILES_PER_DATE = 100_000
-
-
 def stored_positions(spark: SparkSession, database: str, table: str, day: str, keys: list[str]) -> DataFrame:
     """Each row of one date partition with its 1-based place in the stored order.
 
@@ -227,13 +221,10 @@ def stored_positions(spark: SparkSession, database: str, table: str, day: str, k
         F.col("_metadata.row_index").alias("_row"),
     )
     per_file = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
-    n_files = per_file.count()
-    if n_files > MAX_FILES_PER_DATE:
-        raise ValueError(f"{table} has {n_files} files on {day}, more than {MAX_FILES_PER_DATE}")
     offsets = per_file.select(
         "_file", (F.sum("_n").over(Window.orderBy("_file")) - F.col("_n")).alias("_offset")
     )
-    return placed.join(F.broadcast(offsets), "_file").select(
+    return placed.join(offsets, "_file").select(
         PARTITION_COLUMN, *keys, (F.col("_offset") + F.col("_row") + 1).cast("bigint").alias("position")
     )
 

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatfold.config import KIND_TYPES, MAX_SPEC_ROWS, NameRules
+from flatfold.config import KIND_TYPES, NameRules
 from flatfold.operators.names import check_spec_names
 from flatfold.operators.reports import schema_drift_report
 from flatfold.plans.build import Layout, event_tables, read_spec, store_spec
@@ -29,9 +29,6 @@ def evolve_event_tables(
     stored = read_spec(spark, layout)
     drift = schema_drift_report(stored, later_spec)
     tables = event_tables(spark, layout)
-    n = drift.count()
-    if n > MAX_SPEC_ROWS:
-        raise ValueError(f"spec drift has {n} rows, more than {MAX_SPEC_ROWS}")
     changes = drift.collect()
     added = [r for r in changes if r["change"] == "added" and r["event_name"] in tables]
     for r in changes:

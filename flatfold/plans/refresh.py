@@ -10,7 +10,8 @@ log table: the mark and touched dates are recorded before the write and the row
 after it. A run that stopped part way is resumed by calling it again with the same
 ``as_of``: finished tables are skipped, and a table whose append was started but not
 recorded as finished first has the rows above its recorded mark removed from the
-recorded dates, then is appended again.
+recorded dates, then is appended again. A run with another ``as_of`` first does the same
+clean-up for every unfinished run, so half an append never raises a table's mark.
 """
 
 from __future__ import annotations
@@ -91,6 +92,7 @@ class RunLog:
         if not table_exists(spark, layout.database, layout.run_log):
             empty = spark.createDataFrame([], LOG_SCHEMA)
             write_partitioned(empty, layout.database, layout.run_log, "overwrite", partition_by=None)
+        self._clean_up_other_runs()
         entries = self._entries()
         attempts = sorted({r["attempt"] for r in entries})
         last = attempts[-1] if attempts else None
@@ -111,6 +113,25 @@ class RunLog:
         df = read_table(self.spark, self.layout.database, self.layout.run_log)
         return df.where(F.col("as_of_us") == F.lit(self.as_of_us)).collect()
 
+    def _clean_up_other_runs(self) -> None:
+        """Take back the half-written appends of stopped runs of another clock, latest first, and close those runs."""
+        entries = read_table(self.spark, self.layout.database, self.layout.run_log)
+        others = entries.where(F.col("as_of_us") != F.lit(self.as_of_us))
+        run = ["as_of_us", "attempt"]
+        closed = others.where(F.col("table_name") == RUN_DONE).select(*run)
+        left = others.join(closed, run, "left_anti").collect()
+        done = {(r["as_of_us"], r["attempt"], r["table_name"]) for r in left if r["status"] == "done"}
+        for as_of_us, attempt in sorted({(r["as_of_us"], r["attempt"]) for r in left}, reverse=True):
+            for r in left:
+                key = (r["as_of_us"], r["attempt"], r["table_name"])
+                if key[:2] == (as_of_us, attempt) and r["status"] == "started" and key not in done:
+                    _remove_partial_append(self.spark, self.layout, r["table_name"], r["mark_before"], r["dates"])
+            self._store((as_of_us, attempt, RUN_DONE, "done", None, None, None, []))
+
+    def _store(self, row: tuple) -> None:
+        df = self.spark.createDataFrame([row], LOG_SCHEMA)
+        write_partitioned(df, self.layout.database, self.layout.run_log, "append", partition_by=None)
+
     def done(self, table: str):
         for r in self.current:
             if r["table_name"] == table and r["status"] == "done":
@@ -125,8 +146,7 @@ class RunLog:
 
     def write(self, table: str, status: str, mark_before, rows=None, mark_after=None, dates=()) -> None:
         row = (self.as_of_us, self.attempt, table, status, mark_before, rows, mark_after, list(dates))
-        df = self.spark.createDataFrame([row], LOG_SCHEMA)
-        write_partitioned(df, self.layout.database, self.layout.run_log, "append", partition_by=None)
+        self._store(row)
         self.current = [*self.current, Row(**dict(zip(LOG_SCHEMA.names, row)))]
 
     def finish_run(self) -> None:
@@ -309,6 +329,7 @@ def refresh_source_table(
     """Append the new rows of the recent shards to the source table; returns the appended rows."""
     r = Refresher(spark, raw_path, layout, as_of, lookback_days=lookback_days)
     done = r.refresh_source()
+    r.run.finish_run()
     return r.source_rows(done.mark_before)
 
 
@@ -324,6 +345,7 @@ def refresh_user_fact(
     r = Refresher(spark, raw_path, layout, as_of, options=options, lookback_days=lookback_days)
     r.refresh_source()
     done = r.refresh_user_fact()
+    r.run.finish_run()
     return r.user_fact_rows(done.mark_before)
 
 
@@ -339,7 +361,9 @@ def refresh_event_tables(
     """Refresh the source, then each event table from the stored spec, each with its own mark."""
     r = Refresher(spark, raw_path, layout, as_of, rules, options, lookback_days)
     r.refresh_source()
-    return r.stats(r.refresh_event_tables())
+    done = r.refresh_event_tables()
+    r.run.finish_run()
+    return r.stats(done)
 
 
 def refresh_all(
@@ -364,21 +388,13 @@ def replay_daily_refreshes(
     rules: NameRules = NameRules(),
     options: FlattenOptions = FlattenOptions(),
     lookback_days: int = 2,
-    max_runs: int = 10_000,
 ) -> list[dt.datetime]:
-    """Run refresh_all for every schedule row that ran, in as_of order (ties by run_id).
-
-    The schedule is a calendar with one row per planned run; its size is checked before
-    the clocks are collected to drive the runs in order.
-    """
+    """Run refresh_all for every schedule row that ran, in as_of order (ties by run_id)."""
     ran = schedule.where(F.col("ran")).select("run_id", F.unix_micros("as_of").alias("as_of_us"))
-    n = ran.count()
-    if n > max_runs:
-        raise ValueError(f"schedule has {n} runs to replay, more than {max_runs}")
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     clocks = [
         epoch + dt.timedelta(microseconds=r["as_of_us"])
-        for r in ran.orderBy("as_of_us", "run_id").collect()
+        for r in ran.orderBy("as_of_us", "run_id").toLocalIterator()
     ]
     for as_of in clocks:
         refresh_all(spark, raw_path, layout, as_of, rules, options, lookback_days)
@@ -439,5 +455,5 @@ def rebuild_date_partitions(
     wanted = [F.lit(d).cast("date") for d in dates]
     source = read_source(spark, layout).where(F.col(PARTITION_COLUMN).isin(wanted))
     rows = project_user_fact(source, options.on_duplicate)
-    overwrite_partitions(rows, layout.database, layout.user_fact, dates)
+    overwrite_partitions(rows, layout.database, layout.user_fact, dates, cluster=USER_FACT_CLUSTER)
     return read_user_fact(spark, layout).where(F.col(PARTITION_COLUMN).isin(wanted))

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,33 +170,31 @@ def append_table(
     write_partitioned(out, database, table, "append", partition_by)
 
 
-def overwrite_partitions(df: DataFrame, database: str, table: str, dates: list) -> None:
+def overwrite_partitions(
+    df: DataFrame, database: str, table: str, dates: list, cluster: list[str] | None = None
+) -> None:
     """Replace exactly the given event_date partitions with df's rows; others stay untouched.
 
-    Each date is one static-partition ``INSERT OVERWRITE``, which can only replace the
-    files of that partition. Dates for which df has no row are dropped, so they end empty.
+    One job writes all dates beside the old files and swaps them in when it commits, so a
+    failed write leaves the old rows. Dates for which df has no row are dropped afterwards.
     """
     spark = df.sparkSession
     target = table_columns(spark, database, table)
-    values = [c for c in target if c != PARTITION_COLUMN]
     days = sorted({dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates})
     rows = df.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in days])).select(*target)
     present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
-    view = f"rows_{uuid.uuid4().hex}"
-    rows.createOrReplaceTempView(view)
-    try:
-        for day in days:
-            if day in present:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {qualified(database, table)} "
-                    f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}') "
-                    f"SELECT {', '.join(quote(c) for c in values)} FROM {view} "
-                    f"WHERE {PARTITION_COLUMN} = DATE'{day.isoformat()}'"
-                )
-            else:
-                spark.sql(
-                    f"ALTER TABLE {qualified(database, table)} DROP IF EXISTS "
-                    f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
-                )
-    finally:
-        spark.catalog.dropTempView(view)
+    if present:
+        out = rebalance_rows(rows, cluster) if cluster is not None else rows
+        mode = "spark.sql.sources.partitionOverwriteMode"
+        before = spark.conf.get(mode)
+        spark.conf.set(mode, "dynamic")
+        try:
+            out.write.insertInto(qualified(database, table), overwrite=True)
+        finally:
+            spark.conf.set(mode, before)
+    for day in days:
+        if day not in present:
+            spark.sql(
+                f"ALTER TABLE {qualified(database, table)} DROP IF EXISTS "
+                f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
+            )

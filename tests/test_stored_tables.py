@@ -71,3 +71,44 @@ def test_second_refresh_adds_nothing(spark, small, loaded):
     states = {r.table_name: r for r in RF.table_states(spark, loaded).collect()}
     assert states["user_fact"].row_count == states["source"].row_count
     assert states["user_fact"].mark == states["source"].mark == first["source"].mark_after
+
+
+def test_next_run_takes_back_the_half_append_of_a_stopped_one(spark, small):
+    layout, _ = jobs.load_tables(spark, small, "stopped_refresh_test")
+    rules = jobs.name_rules(spark, small)
+    stopped = RF.Refresher(spark, jobs.raw_path(small), layout, "2026-02-02T06:30:00Z", rules)
+    stopped.refresh_source()
+    # Only the latest new rows of user_fact get written before this run stops.
+    mark, _ = RF.start_mark(stopped.run, layout.user_fact)
+    rows = stopped.user_fact_rows(mark)
+    top = rows.agg(F.max("event_timestamp")).first()[0]
+    dates = [r[0] for r in rows.select("event_date").distinct().collect()]
+    stopped.run.write(layout.user_fact, "started", mark, dates=dates)
+    TB.append_table(rows.where(F.col("event_timestamp") == top), layout.database, layout.user_fact)
+
+    RF.refresh_all(spark, jobs.raw_path(small), layout, "2026-02-03T06:30:00Z", rules).collect()
+    states = {r.table_name: r for r in RF.table_states(spark, layout).collect()}
+    assert states["user_fact"].row_count == states["source"].row_count
+    by_event = {r.event_name: r["count"] for r in B.read_source(spark, layout).groupBy("event_name").count().collect()}
+    assert {t: s.row_count for t, s in states.items() if t in by_event} == {t: by_event[t] for t in states if t in by_event}
+
+
+def test_single_refresh_repeated_returns_no_rows(spark, small):
+    layout, _ = jobs.load_tables(spark, small, "repeated_refresh_test")
+    run = (spark, jobs.raw_path(small), layout, "2026-02-02T06:30:00Z")
+    assert RF.refresh_source_table(*run).count() > 0
+    assert RF.refresh_source_table(*run).count() == 0
+    assert RF.refresh_user_fact(*run).count() > 0
+    assert RF.refresh_user_fact(*run).count() == 0
+
+
+def test_failed_rewrite_keeps_the_old_partition(spark):
+    rows = spark.sql("select id, date'2026-01-01' + cast(id % 2 as int) as event_date from range(10)")
+    TB.replace_table(rows, "t_rewrite", "kept")
+    day = dt.date(2026, 1, 1)
+    failing = rows.withColumn("id", F.when(F.col("id") == 8, F.raise_error(F.lit("made to fail")).cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="made to fail"):
+        TB.overwrite_partitions(failing, "t_rewrite", "kept", [day])
+    assert TB.read_table(spark, "t_rewrite", "kept").count() == 10
+    TB.overwrite_partitions(rows.where("id < 4"), "t_rewrite", "kept", [day])
+    assert sorted(r.id for r in TB.read_table(spark, "t_rewrite", "kept").collect()) == [0, 1, 2, 3, 5, 7, 9]

@@ -17,13 +17,13 @@ they must also share one of their rarest shingles, of which two similar sets hav
 from __future__ import annotations
 
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flatfold.llm.components import components
@@ -200,18 +200,19 @@ def _repeated(postings: DataFrame) -> DataFrame:
     return ordered.mapInArrow(keep, "key long, node long, n long")
 
 
-def _across(rows: DataFrame, allowed: Callable[[Column, Column, Column], Column]) -> DataFrame:
+def _across(rows: DataFrame, percent: int) -> DataFrame:
     """(a, b) for nodes of different components that share a key, from ``rows`` (key, node, n, component).
 
     In each key only the nodes outside its largest component are paired with the others, so a key
-    that one component fills costs nothing. ``allowed`` filters by the key's row and the two sizes.
+    that one component fills costs nothing. Sizes too different for similar sets are left out.
     """
     parts = rows.groupBy("key", "component").count().groupBy("key")
     mixed_keys = parts.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1").select("key", "main")
     open_rows = rows.join(mixed_keys, "key")
-    one = open_rows.where("component <> main").select("key", "step", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
+    one = open_rows.where("component <> main").select("key", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
     other = open_rows.select("key", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
-    pairs = one.join(other, "key").where((F.col("cx") != F.col("cy")) & allowed(F.col("step"), F.col("nx"), F.col("ny")))
+    near = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
+    pairs = one.join(other, "key").where((F.col("cx") != F.col("cy")) & near)
     return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
@@ -238,11 +239,11 @@ def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
 
 
 def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """(key, step, node, n, component): keys of the rarest shingles that two similar sets must share.
+    """(key, node, n, component): keys of the rarest shingles, of which two similar sets have one in common.
 
-    If two sets share at least o shingles, their first ``size - o + 1`` in any common order have one
-    in common. o depends on both sizes, so there is a step for each range of their difference:
-    0, 1-2, 3-6 and so on. The order is by counters of a fixed number, rare ones first.
+    Similar sets share at least ``percent`` of the larger one's shingles. So in any common order, the
+    first ones beyond that share, and one more, meet. The order is by counters of a fixed number,
+    rare ones first.
     """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -261,30 +262,21 @@ def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
     frequency[counted["slot"]] = counted["n"]
     shared = texts.sparkSession.sparkContext.broadcast(frequency)
 
-    def overlap(total: int) -> int:
-        return -(-percent * total // (100 + percent))
-
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, data, offsets in slices(batch.column(0)):
-                keys, steps, rows, sizes = [], [], [], []
-                for row, own in enumerate(shingle_sets(data, offsets, length)):
-                    n, step = len(own), 0
+                keys = []
+                sets = shingle_sets(data, offsets, length)
+                for own in sets:
                     ordered = own[np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]))]
-                    while (nearest := 2**step - 1) <= n * 100 // percent - n:
-                        farthest = min(2 * nearest, n)
-                        prefix = max(n - overlap(2 * n + nearest), n - overlap(2 * n - farthest)) + 1
-                        keys.append(mixed(ordered[:prefix] * _SEEDS[3] + np.uint64(step)))
-                        steps += [step] * len(keys[-1])
-                        rows += [first + row] * len(keys[-1])
-                        sizes += [n] * len(keys[-1])
-                        step += 1
-                if keys:
-                    taken = pa.array(rows, pa.int64())
-                    columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(steps, pa.int64()), batch.column(1).take(taken), pa.array(sizes, pa.int64()), batch.column(2).take(taken)]
-                    yield pa.RecordBatch.from_arrays(columns, names=["key", "step", "node", "n", "component"])
-
-    return texts.select("text", "node", "component").mapInArrow(make, "key long, step long, node long, n long, component long")
+                    keys.append(ordered[: len(own) - -(-percent * len(own) // 100) + 1])
+                times = [len(own) for own in keys]
+                taken = pa.array(np.repeat(np.arange(first, first + len(sets)), times))
+                sizes = np.repeat(np.array([len(own) for own in sets], np.int64), times)
+                columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column(1).take(taken), pa.array(sizes), batch.column(2).take(taken)]
+                yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "n", "component"])
+
+    return texts.select("text", "node", "component").mapInArrow(make, "key long, node long, n long, component long")
 
 
 def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -317,19 +309,13 @@ def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT)
     links = stored(_verified(spokes, texts, length, percent), "links")
     around = components(links).withColumnRenamed("component", "found")
 
-    placed = shared.join(around, "node", "left").select("key", F.lit(0).alias("step"), "node", "n", "members", F.coalesce("found", "node").alias("component"))
-
-    def similar_sizes(step: Column, one: Column, other: Column) -> Column:
-        return F.least(one, other) * 100 >= F.greatest(one, other) * percent
-
-    def within_step(step: Column, one: Column, other: Column) -> Column:
-        return similar_sizes(step, one, other) & (F.floor(F.log2(F.abs(one - other) + 1.0)) == step)
+    placed = shared.join(around, "node", "left").select("key", "node", "n", "members", F.coalesce("found", "node").alias("component"))
 
-    few = _across(placed.where(F.col("members") <= FEW), similar_sizes)
+    few = _across(placed.where(F.col("members") <= FEW).drop("members"), percent)
     many = placed.where(F.col("members") > FEW)
     open_keys = many.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
     open_nodes = many.join(open_keys, "key", "left_semi").select("node", "component").distinct()
-    crowded = _across(_rarest(stored(texts.join(open_nodes, "node"), "open-texts"), length, percent), within_step)
+    crowded = _across(_rarest(stored(texts.join(open_nodes, "node"), "open-texts"), length, percent), percent)
     more = stored(_verified(few.unionByName(crowded).distinct(), texts, length, percent), "links")
     final = components(links.unionByName(more))
 

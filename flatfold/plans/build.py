@@ -61,8 +61,10 @@ def read_user_fact(spark: SparkSession, layout: Layout) -> DataFrame:
     return read_table(spark, layout.database, layout.user_fact, USER_FACT_COLUMNS)
 
 
-def build_source_table(spark: SparkSession, raw_path: str, start: str, end: str, layout: Layout) -> DataFrame:
-    """Backfill the source table from shards with start <= suffix < end; returns it as read back."""
+def build_source_table(
+    spark: SparkSession, raw_path: str, start: str | None, end: str | None, layout: Layout
+) -> DataFrame:
+    """Backfill the source table from shards with start <= suffix < end, None for no bound; returns it as read back."""
     ensure_database(spark, layout.database)
     rows = project_source(scan_shard_range(spark, raw_path, start, end))
     replace_table(rows, layout.database, layout.source, cluster=SOURCE_CLUSTER)
@@ -164,8 +166,8 @@ def initial_load(
     spark: SparkSession,
     raw_path: str,
     layout: Layout,
-    start: str,
-    end: str,
+    start: str | None,
+    end: str | None,
     sample_day: str,
     rules: NameRules,
     options: FlattenOptions = FlattenOptions(),

@@ -7,8 +7,8 @@ tables keep them in their own database of the session catalog, named after the j
 the folder, and rebuild their starting state on every call, so a call never depends on
 an earlier one.
 
-The dates below are the property's load calendar: the history starts on 2026-01-12, the
-first load covers the shards before 2026-02-01, the spec is sampled on 2026-01-26 (and
+The dates below are the property's load calendar: the history starts on 2026-01-12, a backfill
+of the source table ends before 2026-04-01, the first load covers the shards before 2026-02-01, the spec is sampled on 2026-01-26 (and
 sampled again on 2026-02-18 to look for drift), and the daily run examined is the one of
 2026-02-02 06:30 UTC.
 """
@@ -36,7 +36,7 @@ from flatfold.sources import shards as SH
 from flatfold.sources import tables as TB
 
 HISTORY_START = "20260112"
-ALL_SHARDS_END = "20260401"
+BACKFILL_END = "20260401"
 FIRST_LOAD_END = "20260201"
 SAMPLE_DAY = "20260126"
 LATER_SAMPLE_DAY = "20260218"
@@ -75,7 +75,7 @@ def schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def all_source(spark: SparkSession, folder: str) -> DataFrame:
     """Source rows of every shard, computed from the export within the same plan."""
-    return PR.project_source(SH.scan_shard_range(spark, raw_path(folder), HISTORY_START, ALL_SHARDS_END))
+    return PR.project_source(raw_rows(spark, folder))
 
 
 def user_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,11 +87,7 @@ def spec_on(spark: SparkSession, folder: str, day: str, source: DataFrame | None
     if source is None:
         # Only the sample day's rows are typed; selecting them on the raw date text lets the
         # Parquet reader skip the other days before any parsing.
-        source = PR.project_source(
-            SH.scan_shard_range(spark, raw_path(folder), HISTORY_START, ALL_SHARDS_END).where(
-                F.col("event_date") == F.lit(day)
-            )
-        )
+        source = PR.project_source(raw_rows(spark, folder).where(F.col("event_date") == F.lit(day)))
     shard = SH.scan_shard(spark, raw_path(folder), day)
     return INF.infer_event_schemas(shard, source, day, name_rules(spark, folder))
 
@@ -102,20 +98,22 @@ def layout_for(job: str, folder: str) -> B.Layout:
 
 
 def load_tables(
-    spark: SparkSession, folder: str, job: str, end: str = FIRST_LOAD_END, sample_day: str = SAMPLE_DAY
+    spark: SparkSession, folder: str, job: str, end: str | None = FIRST_LOAD_END, sample_day: str = SAMPLE_DAY
 ) -> tuple[B.Layout, DataFrame]:
-    """Backfill the source over [history start, end), infer and store the spec, build every table."""
+    """Backfill the source over [history start, end), infer and store the spec, build every table.
+
+    If ``end`` is None, the source holds every shard.
+    """
     layout = layout_for(job, folder)
-    summary = B.initial_load(
-        spark, raw_path(folder), layout, HISTORY_START, end, sample_day, name_rules(spark, folder), OPTIONS
-    )
+    start = None if end is None else HISTORY_START
+    summary = B.initial_load(spark, raw_path(folder), layout, start, end, sample_day, name_rules(spark, folder), OPTIONS)
     return layout, summary
 
 
 def stored_source(spark: SparkSession, folder: str, job: str) -> B.Layout:
     """Backfill the source table over all shards into the job's database."""
     layout = layout_for(job, folder)
-    B.build_source_table(spark, raw_path(folder), HISTORY_START, ALL_SHARDS_END, layout)
+    B.build_source_table(spark, raw_path(folder), None, None, layout)
     return layout
 
 
@@ -319,8 +317,8 @@ def uncastable_param_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_source_table(spark: SparkSession, folder: str) -> DataFrame:
-    layout = stored_source(spark, folder, "build_source_table")
-    return B.read_source(spark, layout)
+    layout = layout_for("build_source_table", folder)
+    return B.build_source_table(spark, raw_path(folder), HISTORY_START, BACKFILL_END, layout)
 
 
 def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -347,7 +345,7 @@ def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     layout = layout_for("replace_table", folder)
     B.build_source_table(spark, raw_path(folder), HISTORY_START, FIRST_LOAD_END, layout)
     B.build_user_fact(spark, layout, OPTIONS.on_duplicate)
-    B.build_source_table(spark, raw_path(folder), HISTORY_START, ALL_SHARDS_END, layout)
+    B.build_source_table(spark, raw_path(folder), None, None, layout)
     return B.build_user_fact(spark, layout, OPTIONS.on_duplicate)
 
 
@@ -359,12 +357,12 @@ def build_event_tables(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
-    _, summary = load_tables(spark, folder, "initial_load", end=ALL_SHARDS_END)
+    _, summary = load_tables(spark, folder, "initial_load", end=None)
     return summary
 
 
 def reconcile_event_tables(spark: SparkSession, folder: str) -> DataFrame:
-    layout, _ = load_tables(spark, folder, "reconcile_event_tables", end=ALL_SHARDS_END)
+    layout, _ = load_tables(spark, folder, "reconcile_event_tables", end=None)
     return B.reconcile(spark, layout)
 
 
@@ -413,12 +411,12 @@ def rebuild_date_partitions(spark: SparkSession, folder: str) -> DataFrame:
     layout = layout_for("rebuild_date_partitions", folder)
     B.build_source_table(spark, raw_path(folder), HISTORY_START, FIRST_LOAD_END, layout)
     B.build_user_fact(spark, layout, OPTIONS.on_duplicate)
-    B.build_source_table(spark, raw_path(folder), HISTORY_START, ALL_SHARDS_END, layout)
+    B.build_source_table(spark, raw_path(folder), None, None, layout)
     return RF.rebuild_date_partitions(spark, layout, REBUILD_DATES, OPTIONS)
 
 
 def evolve_event_tables(spark: SparkSession, folder: str) -> DataFrame:
-    layout, _ = load_tables(spark, folder, "evolve_event_tables", end=ALL_SHARDS_END)
+    layout, _ = load_tables(spark, folder, "evolve_event_tables", end=None)
     later = spec_on(spark, folder, LATER_SAMPLE_DAY, B.read_source(spark, layout))
     return EV.evolve_event_tables(spark, layout, later)
 

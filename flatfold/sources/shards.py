@@ -22,10 +22,12 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(path)
 
 
-def scan_shard_range(spark: SparkSession, path: str, start: str, end: str) -> DataFrame:
-    """Rows of shards with start <= suffix < end, compared as yyyyMMdd text."""
-    s = F.col("shard_suffix")
-    return read_raw(spark, path).where((s >= F.lit(start)) & (s < F.lit(end)))
+def scan_shard_range(spark: SparkSession, path: str, start: str | None, end: str | None) -> DataFrame:
+    """Rows of shards with start <= suffix < end, compared as yyyyMMdd text. None leaves a side open."""
+    rows, s = read_raw(spark, path), F.col("shard_suffix")
+    if start is not None:
+        rows = rows.where(s >= F.lit(start))
+    return rows if end is None else rows.where(s < F.lit(end))
 
 
 def scan_shard(spark: SparkSession, path: str, day: str) -> DataFrame:

@@ -10,6 +10,7 @@ from flatfold.plans import build as B
 from flatfold.plans import jobs
 from flatfold.plans import refresh as RF
 from flatfold.sources import tables as TB
+from helpers import raw_df, raw_row
 
 
 def multiset(df, cols):
@@ -28,6 +29,17 @@ def test_replace_then_read_back(spark, small):
     assert not spark.catalog.tableExists("t_replace.events_source__staging")
 
 
+def test_all_shards_are_read_whatever_their_day(spark, tmp_path):
+    days = ["20251231", "20260126", "20260401"]
+    rows = [raw_row("open", 1, [], suffix=day, event_date=day) for day in days]
+    raw_df(spark, rows).write.parquet(str(tmp_path / "intraday_events.parquet"))
+    folder = str(tmp_path)
+    assert jobs.all_source(spark, folder).count() == 3
+    assert sum(r.n_rows for r in jobs.daily_event_counts(spark, folder).collect()) == 3
+    assert jobs.write_partitioned(spark, folder).count() == 3
+    assert jobs.build_source_table(spark, folder).count() == 1
+
+
 def test_append_matches_by_name(spark, small):
     got = jobs.append_table(spark, small)
     assert got.columns == SOURCE_COLUMNS

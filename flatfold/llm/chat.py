@@ -38,8 +38,12 @@ def unescape_role(role: Column) -> Column:
 
 
 def estimated_tokens(text: Column) -> Column:
-    """Four characters to a token, and four tokens for the marks around a turn."""
-    return F.ceil(F.length(text) / 4) + 4
+    """Four ASCII characters to a token, and four tokens for the marks around a turn.
+
+    Each byte of another character counts as one token, the most that a tokenizer over bytes makes of it.
+    """
+    other = F.regexp_replace(text, r"[\x00-\x7F]+", "")
+    return F.ceil((F.length(text) - F.length(other)) / 4) + F.octet_length(other) + 4
 
 
 def _placed(turns: DataFrame, budget: int, history: int) -> DataFrame:

@@ -59,5 +59,14 @@ def test_windows_keep_the_budget_and_the_system_turn(spark, budget, history):
         assert r.n_repeated > 1 or r.window == 0
 
 
+@pytest.mark.parametrize("text", ["你好世界" * 5, "😀" * 12, "привет " * 4])
+def test_windows_keep_the_budget_in_any_script(spark, text):
+    # Made-up turns, each of one repeated word or sign.
+    frame = spark.createDataFrame([(1, i, ("user", "assistant")[i % 2], text) for i in range(200)], "conv_id long, turn long, role string, text string")
+    windows = chat.format_chats(frame).collect()
+    assert len(windows) > 1
+    assert all(r.formatted.count(text) * len(text.replace(" ", "").encode()) <= chat.BUDGET for r in windows)
+
+
 def test_empty_table(spark):
     assert chat.chat_digests(spark.createDataFrame([], "conv_id long, turn long, role string, text string")).count() == 0

@@ -20,15 +20,17 @@ from flatfold.llm.textbytes import slices
 #: Bytes that the network reads in one stretch. Longer texts are many stretches.
 STRETCH = 64
 HIDDEN = 8
-#: The sample: at most so many documents of each of the most frequent languages, so many characters of each.
+#: The sample: at most so many documents of each language and about so many of all, so many characters of each.
 SAMPLE_DOCS = 300
-SAMPLE_LANGUAGES = 100
+SAMPLE_TOTAL = 30_000
 SAMPLE_CHARS = 400
 STEPS = 400
 BATCH = 128
 UNKNOWN = "und"
 
 _SLICE = 1 << 18
+#: Probabilities held at a time, about.
+_LABELS = 1 << 24
 _PAD = 32  # A space fills up the last stretch of a text; it isn't labelled.
 _ASCII_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
 
@@ -150,7 +152,7 @@ def fit(texts: list[str], languages: list[str], steps: int = STEPS, hidden: int
     """A model of the given texts, trained with Adam on random stretches, each language equally often."""
     random = np.random.default_rng(seed)
     names = sorted(set(languages))
-
+    numbers = {name: number for number, name in enumerate(names)}
     out = random.normal(0, 0.3, (len(names), 2 * hidden + 1)).astype(np.float32)
     model = LanguageModel(names, Recurrent.drawn(hidden, random), Recurrent.drawn(hidden, random), out)
     rows, of_language = [], []
@@ -158,7 +160,7 @@ def fit(texts: list[str], languages: list[str], steps: int = STEPS, hidden: int
         data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
         own = _stretches(data, np.array([0, len(data)]))[0]
         rows.append(own)
-        of_language += [names.index(language)] * len(own)
+        of_language += [numbers[language]] * len(own)
     if len(names) < 2 or not of_language:
         return model
     data, labels = np.concatenate(rows), np.array(of_language)
@@ -176,18 +178,20 @@ def fit(texts: list[str], languages: list[str], steps: int = STEPS, hidden: int
 
 
 def fit_from(docs: DataFrame) -> LanguageModel:
-    """A model of the labelled rows in ``docs`` (text, lang), from a sample of bounded size.
+    """A model of every language in the labelled rows of ``docs`` (text, lang), from a sample of them.
 
-    The sample takes the documents with the smallest text hashes of each language, and from each a
-    stretch of characters at a place that the hash sets. Rows with a null are left out.
+    The sample takes the documents with the smallest text hashes of each language, fewer of each the
+    more languages there are, but at least one. From each it takes a stretch of characters at a place
+    that the hash sets. Rows with a null are left out.
     """
     labelled = docs.select("text", "lang").where("text is not null and lang is not null")
-    frequent = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(SAMPLE_LANGUAGES).select("lang")
+    n_languages = labelled.select("lang").distinct().count()
+    of_each = max(1, min(SAMPLE_DOCS, SAMPLE_TOTAL // max(n_languages, 1)))
     hashed = labelled.withColumn("drawn", F.xxhash64("text"))
     start = F.pmod(F.shiftright("drawn", 8), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1) + 1
     parts = hashed.select("lang", "drawn", F.substr("text", start.cast("int"), F.lit(SAMPLE_CHARS)).alias("part"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("drawn", "part"))
-    sample = parts.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCS).join(frequent, "lang")
+    sample = parts.withColumn("place", place).where(F.col("place") <= of_each)
     rows = sorted((row["lang"], row["part"]) for row in sample.select("lang", "part").toLocalIterator())
     return fit([part for _, part in rows], [language for language, _ in rows])
 
@@ -202,6 +206,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     place = rows.columns.index("text")
     names = np.array([*model.languages, UNKNOWN], dtype=object)
     shared = rows.sparkSession.sparkContext.broadcast(model)
+    rows_at_once = max(1, min(2048, _LABELS // (STRETCH * len(names))))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,16 +221,21 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 if not has_letter.any() or not model_has_labels:
                     continue
                 cut, places = _stretches(data, offsets)
-                # Many short rows at a time stay in the processor's cache.
-                parts = np.array_split(cut, -(-len(cut) // 2048))
-                labelled = [shared.value.label(np.ascontiguousarray(part.T)).transpose(0, 2, 1) for part in parts]
-                labels = np.concatenate(labelled, axis=1).reshape(len(names) - 1, -1)[:, places]
+                filled = np.zeros(cut.shape, np.float32)
+                filled.reshape(-1)[places] = 1
+                # Many short rows at a time stay in the processor's cache. Only their sums and best labels are kept.
+                sums, likeliest = np.empty((len(names) - 1, len(cut))), np.empty(cut.shape, np.int32)
+                for at in range(0, len(cut), rows_at_once):
+                    part = slice(at, at + rows_at_once)
+                    labels = shared.value.label(np.ascontiguousarray(cut[part].T))
+                    sums[:, part] = np.einsum("lsr,rs->lr", labels, filled[part])
+                    likeliest[part] = labels.argmax(axis=0).T
                 texts_there = np.flatnonzero(np.diff(offsets))
-                starts = offsets[texts_there]
+                starts = places[offsets[texts_there]] // STRETCH
                 means = np.zeros((len(names) - 1, len(offsets) - 1))
-                means[:, texts_there] = np.add.reduceat(labels, starts, axis=1, dtype=np.float64) / np.diff(offsets)[texts_there]
+                means[:, texts_there] = np.add.reduceat(sums, starts, axis=1) / np.diff(offsets)[texts_there]
                 own = means.argmax(axis=0)
-                same = labels.argmax(axis=0) == np.repeat(own, np.diff(offsets))
+                same = likeliest.reshape(-1)[places] == np.repeat(own, np.diff(offsets))
                 there = first + np.flatnonzero(has_letter)
                 best[there], score[there] = own[has_letter], means.max(axis=0)[has_letter]
                 agreeing[there] = np.diff(np.concatenate([[0], np.cumsum(same)])[offsets])[has_letter]

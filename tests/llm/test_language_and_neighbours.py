@@ -32,6 +32,21 @@ def test_without_labels_every_text_is_undetermined(spark):
     assert language.identify(docs.limit(0), language.fit_from(docs.limit(0))).count() == 0
 
 
+def test_every_language_is_learned(spark):
+    draw = random.Random(2)
+    # Made-up texts, one or two for each of many languages.
+    rows = [(i, sentence(draw, "cc") * draw.choice([1, 9]), f"l{i % 130:03}") for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit_from(docs)
+    assert model.languages == sorted({name for _, _, name in rows})
+    found = {r.doc_id: r for r in language.identify(docs, model).collect()}
+    for i, text, _ in rows:
+        data = np.frombuffer(text.encode(), np.uint8)
+        cut = language._stretches(data, np.array([0, len(data)]))[0]
+        means = model.label(cut.T).transpose(0, 2, 1).reshape(130, -1)[:, : len(data)].mean(axis=1, dtype=np.float64)
+        assert abs(found[i].score - means.max()) < 1e-5 and means[model.languages.index(found[i].lang_pred)] > means.max() - 1e-5
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     model = language.fit(["ab", "cd"], ["x", "y"], steps=0, hidden=3)

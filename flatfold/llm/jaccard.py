@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatfold.llm.components import components
@@ -279,15 +279,41 @@ def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
     return texts.select("text", "node", "component").mapInArrow(make, "key long, node long, n long, component long")
 
 
+def _numbered(docs: DataFrame) -> DataFrame | None:
+    """``docs`` with ``_row``, a number for each row in the order of doc_id and text; None if no doc_id repeats.
+
+    A null id has no number.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    if docs.where(doc_id.isNotNull()).groupBy(doc_id.alias("id")).agg(F.count("*").alias("times")).where("times > 1").isEmpty():
+        return None
+    ordered = docs.repartitionByRange(doc_id, "text").sortWithinPartitions(doc_id, "text", *docs.columns)
+    return stored(ordered.withColumn("_row", F.when(doc_id.isNotNull(), F.monotonically_increasing_id())), "numbered-rows")
+
+
 def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Each document of ``docs`` (doc_id, text) with n_shingles and component_id.
 
     Documents whose sets have a similarity of at least ``percent`` are linked; component_id is the
     smallest doc_id reachable by links, itself included. Letters A-Z read as small. A null or empty
     text, or one of white space, has no shingle and is linked with nothing. Rows that repeat an id are
-    one document with the links of all of them. A null id gets the component of an equal set, if any.
+    documents of their own, linked only by their texts. A null id gets the component of an equal set, if any.
     """
     docs = docs.select("doc_id", "text")
+    rows = _numbered(docs)
+    if rows is None:
+        return _linked(docs, length, percent)
+    linked = _linked(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
+    ids = rows.where("_row is not null").select(F.col("_row").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    own = ids.select(F.col("row").alias("doc_id"), F.col("id").alias("own_id"))
+    first = ids.select(F.col("row").alias("component_id"), F.col("id").alias("first_id"))
+    return linked.join(own, "doc_id", "left").join(first, "component_id", "left").select(
+        F.col("own_id").alias("doc_id"), "n_shingles", F.col("first_id").alias("component_id")
+    )
+
+
+def _linked(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    """``link_documents`` for ``docs`` (doc_id, text) in which no id repeats, except null."""
     sets = stored(_sets_of(docs, length, percent), "shingle-sets")
     digest = ["n", "low", "high"]
     classes = sets.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("node")).where("node is not null")
@@ -328,14 +354,14 @@ def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT)
 def one_of_each(docs: DataFrame, length: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``docs`` with one document of each linked group, the one with the smallest doc_id.
 
-    Of rows that repeat an id, the one with the smallest text stays. Rows with a null id all stay.
+    Of rows in a group that repeat this id, the one with the smallest text stays. Rows with a null id all stay.
     """
-    linked = link_documents(docs, length, percent).groupBy("doc_id").agg(F.count("*").alias("times"), F.min("component_id").alias("component_id"))
-    marked = stored(linked.where("times > 1 or component_id <> doc_id"), "surplus")
-    again = docs.join(marked.where("component_id = doc_id"), "doc_id", "left_semi")
-    first = Window.partitionBy("doc_id").orderBy(*(F.col(c) for c in ["text", *docs.columns]))
-    once = again.withColumn("_place", F.row_number().over(first)).where("_place = 1").drop("_place")
-    return docs.join(marked, "doc_id", "left_anti").select(*docs.columns).unionByName(once.select(*docs.columns))
+    rows = _numbered(docs)
+    if rows is None:
+        rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    linked = _linked(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
+    surplus = stored(linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")), "surplus")
+    return rows.join(surplus, "_row", "left_anti").select(*docs.columns)
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

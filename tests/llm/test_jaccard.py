@@ -79,6 +79,15 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0, r.text or "") for r in kept.collect()) == [(0, "a b c d"), (1, "a b c d"), (2, "e f g h"), (4, ""), (5, "")]
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_own_text(spark):
+    texts = [(1, "a b c d"), (2, "a b c d"), (2, "e f g h"), (3, "E f g h"), (4, "i j k l"), (4, "m n o p")]
+    docs = spark.createDataFrame(rows_of(texts), SCHEMA)
+    kept = jaccard.one_of_each(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == [(1, "a b c d"), (2, "e f g h"), (4, "i j k l"), (4, "m n o p")]
+    linked = jaccard.link_documents(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in linked) == [(1, 1), (2, 1), (2, 2), (3, 2), (4, 4), (4, 4)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert jaccard.link_documents(docs).count() == 0

@@ -21,7 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatfold.llm.tokens import encode, encoder
+from flatfold.llm.bpe import vocabulary
+from flatfold.llm.textbytes import slices
 
 CAPACITY = 2048
 END_TOKEN = 1
@@ -75,11 +76,17 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, piece: int = PIECE, tokenize
     """
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(tokenizer_folder)
+        own = vocabulary(tokenizer_folder)
         sequence = count(TaskContext.get().partitionId() << 40)
         loose: list[tuple] = []
         loose_tokens = 0
 
+        def encoded(texts: pa.Array) -> Iterator[np.ndarray]:
+            for _, data, offsets in slices(texts):
+                ids, starts = own.encode(data, offsets)
+                for start, end in zip(starts[:-1], starts[1:]):
+                    yield np.append(ids[start:end], END_TOKEN).astype("<u4")
+
         def shared_out() -> Iterator[tuple]:
             members = fill_windows(np.array([len(ids) for _, _, ids, _ in loose]), capacity)
             for window in members:
@@ -99,8 +106,7 @@ def pack(docs: DataFrame, capacity: int = CAPACITY, piece: int = PIECE, tokenize
         ready: list[tuple] = []
         ready_tokens = 0
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(encoding, text.as_py()), END_TOKEN).astype("<u4")
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded(batch.column(1))):
                 full = len(ids) - len(ids) % capacity
                 ready += [(doc_id, at, ids[at : at + capacity], len(ids), next(sequence), 0) for at in range(0, full, capacity)]
                 loose += [(doc_id, at, ids[at : at + piece], len(ids)) for at in range(full, len(ids), piece)]

@@ -6,45 +6,26 @@ The vocabulary is read from a folder of public tokenizer files, by default the o
 
 from __future__ import annotations
 
-import base64
-import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from flatfold.llm.bpe import vocabulary
 from flatfold.llm.storage import stored
-
-VOCABULARY = "byte_bpe_50k.tiktoken"
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SPECIAL_TOKENS = {"<|endoftext|>": 50256}
-
-
-@lru_cache(maxsize=2)
-def encoder(folder: str | None = None) -> tiktoken.Encoding:
-    """The encoder, loaded once in each Python process. Special strings in a text become their one id."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL_TOKENS)
-
-
-def encode(encoding: tiktoken.Encoding, text: str | None) -> np.ndarray:
-    """The ids of a whole text as unsigned 32-bit numbers; null is an empty text."""
-    return encoding.encode_to_numpy(text or "", allowed_special="all", disallowed_special=())
+from flatfold.llm.textbytes import slices
 
 
 def length_histogram(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
     """(n_tokens, n_docs): how many documents encode to each length. Null and empty texts have length 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoder(tokenizer_folder)
+        own = vocabulary(tokenizer_folder)
         for batch in batches:
-            found = [len(encode(encoding, text.as_py())) for text in batch.column(0)]
-            lengths, counts = np.unique(np.array(found, dtype=np.int64), return_counts=True)
+            found = [np.diff(own.encode(data, offsets)[1]) for _, data, offsets in slices(batch.column(0))]
+            lengths, counts = np.unique(np.concatenate([np.zeros(0, np.int64), *found]), return_counts=True)
             yield pa.record_batch([pa.array(lengths), pa.array(counts.astype(np.int64))], names=["n_tokens", "n_docs"])
 
     counted = docs.select("text").mapInArrow(count, "n_tokens long, n_docs long")

@@ -1,9 +1,11 @@
+import os
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from flatfold.llm import packing, secrets, tokens
 
@@ -55,15 +57,22 @@ def test_redaction_keeps_all_other_columns(spark):
     assert secrets.redact(docs.limit(0)).count() == 0
 
 
+@pytest.fixture(scope="module")
+def encode():
+    """The ids of a text by the tokenizers library."""
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    return lambda text: library.encode(text or "", add_special_tokens=False).ids
+
+
 def long_and_odd_texts():
     draw = random.Random(8)
-    return [None, "", "<|endoftext|> é漢😀", "word " * 9000] + [" ".join(draw.choices(["so", "much", "text", "1234"], k=draw.randrange(400))) for _ in range(200)]
+    return [None, "", "<|endoftext|> é漢😀", "word " * 9000, " " * 1_000_000, "\n" * 1_000_000] + [" ".join(draw.choices(["so", "much", "text", "1234"], k=draw.randrange(400))) for _ in range(200)]
 
 
-def test_limits_match_truncation_of_every_text(spark):
+def test_limits_match_truncation_of_every_text(spark, encode):
     texts = long_and_odd_texts()
     docs = spark.createDataFrame([(text, 1) for text in texts], "text string, n_docs int")
-    lengths = [len(tokens.encode(tokens.encoder(), text)) for text in texts]
+    lengths = [len(encode(text)) for text in texts]
     found = tokens.context_limits(tokens.length_histogram(docs), block=16).collect()
     assert {r.n_tokens: r.n_docs for r in found} == Counter(lengths)
     for r in found:
@@ -74,7 +83,7 @@ def test_limits_match_truncation_of_every_text(spark):
 
 
 @pytest.mark.parametrize("capacity, piece", [(256, 64), (100, 100)])
-def test_packed_pieces_restore_every_document(spark, capacity, piece):
+def test_packed_pieces_restore_every_document(spark, encode, capacity, piece):
     texts = long_and_odd_texts()
     docs = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id int, text string, offset int")
     by_doc, by_sequence = defaultdict(list), defaultdict(list)
@@ -83,7 +92,7 @@ def test_packed_pieces_restore_every_document(spark, capacity, piece):
         by_doc[r.doc_id].append((r.start, ids.tolist(), r.doc_tokens))
         by_sequence[r.sequence_id].append((r.offset, len(ids)))
     for doc_id, text in enumerate(texts):
-        ids = [*tokens.encode(tokens.encoder(), text).tolist(), packing.END_TOKEN]
+        ids = [*encode(text), packing.END_TOKEN]
         assert [x for _, own, _ in sorted(by_doc[doc_id]) for x in own] == ids
         assert {total for *_, total in by_doc[doc_id]} == {len(ids)}
     for pieces in by_sequence.values():

@@ -16,7 +16,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +27,8 @@ from flatfold.llm.textbytes import slices
 PIECES = "piece_bpe_32k.model"
 #: The most frequent links are looked up in each task, at most this many; all others are joined.
 FREQUENT = 1 << 16
+#: Texts are aligned together up to this many bytes, which keeps the arrays of all their tokens small.
+SLICE_BYTES = 1 << 18
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
@@ -110,13 +111,14 @@ def align(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
         own, other = vocabulary(tokenizer_folder), pieces(tokenizer_folder)
         decimals = _decimals(max(own.size, other.size))
         for batch in batches:
-            texts = batch.column(1).cast(pa.large_string()).fill_null("")
-            space, nothing = pa.scalar(" ", pa.large_string()), pa.scalar("", pa.large_string())
-            spaced = pc.if_else(pc.equal(texts, nothing), texts, pc.binary_join_element_wise(space, texts, nothing))
-            for first, data, offsets in slices(spaced):
+            for first, data, offsets in slices(batch.column(1), SLICE_BYTES):
                 n = len(offsets) - 1
+                texts = [data[start:end].tobytes().decode() for start, end in zip(offsets[:-1], offsets[1:])]
+                filled = np.diff(offsets) > 0
+                data = np.insert(data, offsets[:-1][filled], ord(" "))
+                offsets = offsets + np.concatenate([[0], np.cumsum(filled)])
                 a_ids, a_starts = own.encode(data, offsets, special=False)
-                b_ids, b_counts = other.encode(texts.slice(first, n).to_pylist())
+                b_ids, b_counts = other.encode(texts)
                 b_rows = np.repeat(np.arange(n), b_counts)
                 b_bytes = np.bincount(b_rows, other.lengths[b_ids], n).astype(np.int64)
                 good = _same_bytes(data, offsets, other.spell(b_ids), b_bytes)

@@ -8,10 +8,12 @@ by expected cost decides how many segments do, and how many more there are than
 most sets leave out their empty segments. Sets that share a signature are candidates; links are
 verified on the texts.
 
-Nothing grows with the square of a group of copies. Equal sets are one node. Candidates are first
-compared with one pivot per signature, the most central set; components of these links are formed.
-Only sets that share a signature across components are compared further. If many sets share it,
-they must also share one of their rarest shingles, of which two similar sets have one in common.
+Nothing grows with the square of a group of copies. Equal sets are one node. The sets that share a
+signature are compared with one pivot, the most central of them, and linked ones form components. What
+the others differ in from their pivot tells them apart much better than what they have in common: two
+similar sets with the same pivot share differences, and at least one of the rarest. So sets of different
+components are grouped anew by pivot and rare difference, compared with a pivot of the new group, and
+only those still left together are compared pair by pair.
 """
 
 from __future__ import annotations
@@ -23,18 +25,19 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatfold.llm.components import components
-from flatfold.llm.storage import stored
-from flatfold.llm.textbytes import BYTE_CODES, LOWER, RollingHash, mixed, slices, words
+from flatfold.llm.storage import passing_tables, stored
+from flatfold.llm.textbytes import BYTE_CODES, LOWER, mixed, slices, word_hashes, words
 
 WORDS = 3
 #: Similarity of linked documents, in percent.
 PERCENT = 90
-#: Up to this many sets with one signature are compared pair by pair across components.
-FEW = 8
+#: How often groups are compared with a pivot and grouped anew before what is left is compared in pairs.
+LEVELS = 2
 #: Counters for how frequent shingles are; they only order shingles, so sharing a counter is harmless.
 COUNTERS = 1 << 18
 
@@ -49,7 +52,7 @@ _HALF = np.uint64(32)
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, length: int = WORDS) -> list[np.ndarray]:
     """The distinct shingles of each text as sorted hashes. A text with fewer words has one shingle of all."""
     start, end, text = words(data, offsets)
-    hashed = RollingHash(data, _LOWER_CODES).of(start, end)
+    hashed = word_hashes(data, start, end, _LOWER_CODES)
     joined = hashed.copy()
     for step in range(1, length):
         joined[:-step] = joined[:-step] * _SEEDS[0] + hashed[step:] if step < len(hashed) else 0
@@ -200,24 +203,43 @@ def _repeated(postings: DataFrame) -> DataFrame:
     return ordered.mapInArrow(keep, "key long, node long, n long")
 
 
-def _across(rows: DataFrame, percent: int) -> DataFrame:
-    """(a, b) for nodes of different components that share a key, from ``rows`` (key, node, n, component).
+def _frequencies(texts: DataFrame, length: int) -> np.ndarray:
+    """How frequent shingles are in ``texts`` (text), in a fixed number of counters."""
 
-    In each key only the nodes outside its largest component are paired with the others, so a key
-    that one component fills costs nothing. Sizes too different for similar sets are left out.
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for _, data, offsets in slices(batch.column(0)):
+                sets = shingle_sets(data, offsets, length)
+                counts += np.bincount((np.concatenate(sets) % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
+        slot = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], names=["slot", "n"])
+
+    counted = texts.select("text").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    frequency = np.zeros(COUNTERS, np.int64)
+    frequency[counted["slot"]] = counted["n"]
+    return frequency
+
+
+def rare_differences(own: np.ndarray, pivot: np.ndarray, percent: int, frequency: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """(how many elements differ from the pivot, from any similar set at most, the rarest differences from the pivot).
+
+    If two sets x and y with the same pivot are similar but not both similar to it, and x differs from the
+    pivot in no more elements than y, then one of x's first ``most // 2 + 1`` differences is among y's
+    returned ones. The common order puts elements that the pivot lacks first, and then goes by frequency.
     """
-    parts = rows.groupBy("key", "component").count().groupBy("key")
-    mixed_keys = parts.agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts")).where("parts > 1").select("key", "main")
-    open_rows = rows.join(mixed_keys, "key")
-    one = open_rows.where("component <> main").select("key", F.col("node").alias("x"), F.col("n").alias("nx"), F.col("component").alias("cx"))
-    other = open_rows.select("key", F.col("node").alias("y"), F.col("n").alias("ny"), F.col("component").alias("cy"))
-    near = F.least("nx", "ny") * 100 >= F.greatest("nx", "ny") * percent
-    pairs = one.join(other, "key").where((F.col("cx") != F.col("cy")) & near)
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    # With a symmetric difference of at most d between x and y, |Dx & Dy| >= (|Dx| + |Dy| - d) / 2.
+    added = np.setdiff1d(own, pivot, assume_unique=True)
+    missing = np.setdiff1d(pivot, own, assume_unique=True)
+    apart = np.concatenate([added, missing])
+    most = most_differences(len(own), len(own) * 100 // percent, percent)
+    counts = frequency[(apart % np.uint64(len(frequency))).astype(np.int64)]
+    order = np.lexsort((apart, counts, np.arange(len(apart)) >= len(added)))
+    return len(apart), most, apart[order[: most + 1]]
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts are similar."""
+def _compared(pairs: DataFrame, texts: DataFrame, length: int, percent: int, frequency: Broadcast) -> DataFrame:
+    """(node, pivot, similar, apart, most, keys) for ``pairs`` (node, pivot): keys are the rarest differences from the pivot."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -227,60 +249,58 @@ def _verified(pairs: DataFrame, texts: DataFrame, length: int, percent: int) ->
                 fresh = [row for row, i in zip(*np.unique(ids, return_index=True)[::-1]) if i not in known]
                 for first, data, offsets in slices(batch.column(2 + column).take(pa.array(fresh, pa.int64()))):
                     known.update(zip(ids[fresh[first:]].tolist(), shingle_sets(data, offsets, length)))
-            similar = []
-            for one, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shared = len(np.intersect1d(known[one], known[other], assume_unique=True))
-                similar.append(shared * (100 + percent) >= percent * (len(known[one]) + len(known[other])))
-            yield batch.select([0, 1]).filter(pa.array(similar, pa.bool_()))
+            found = []
+            for node, pivot in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                one, other = known[node], known[pivot]
+                apart, most, rare = rare_differences(one, other, percent, frequency.value)
+                similar = apart <= most_differences(len(one), len(other), percent)
+                # Differences from other pivots have other keys.
+                keys = mixed(rare + mixed(np.array([pivot], np.int64).view(np.uint64)) * _SEEDS[3]).view(np.int64)
+                found.append((similar, apart, most, keys))
+            similar, apart, most, keys = zip(*found) if found else ((), (), (), ())
+            columns = [*batch.select([0, 1]).columns, pa.array(similar, pa.bool_()), pa.array(apart, pa.int64()), pa.array(most, pa.int64()), pa.array(keys, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays(columns, names=["node", "pivot", "similar", "apart", "most", "keys"])
+
+    with_one = pairs.join(texts.select("node", "text"), "node")
+    with_both = with_one.join(texts.select(F.col("node").alias("pivot"), F.col("text").alias("pivot_text")), "pivot")
+    return with_both.select("node", "pivot", "text", "pivot_text").mapInArrow(
+        check, "node long, pivot long, similar boolean, apart long, most long, keys array<long>"
+    )
 
-    with_one = pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
-    with_both = with_one.join(texts.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b")
-    return with_both.select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
+#: Whether a difference is among the first ones of its node.
+_FIRST = "place <= most div 2"
 
-def _rarest(texts: DataFrame, length: int, percent: int) -> DataFrame:
-    """(key, node, n, component): keys of the rarest shingles, of which two similar sets have one in common.
 
-    Similar sets share at least ``percent`` of the larger one's shingles. So in any common order, the
-    first ones beyond that share, and one more, meet. The order is by counters of a fixed number,
-    rare ones first.
-    """
+def _open_groups(compared: DataFrame, around: DataFrame) -> DataFrame:
+    """(key, node, apart, most, place, component): nodes of ``compared`` by rare difference, where similar ones may still be apart.
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
-            for _, data, offsets in slices(batch.column(0)):
-                for own in shingle_sets(data, offsets, length):
-                    counts += np.bincount((own % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS) if len(own) > COUNTERS // 64 else 0
-                    if len(own) <= COUNTERS // 64:
-                        np.add.at(counts, (own % np.uint64(COUNTERS)).astype(np.int64), 1)
-        slot = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(slot), pa.array(counts[slot])], names=["slot", "n"])
+    Two similar nodes are in different components, and the difference is among the first ones of one of them.
+    """
+    placed = compared.join(around, "node", "left").withColumn("component", F.coalesce("found", "node"))
+    several = placed.groupBy("pivot").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
+    keyed = placed.join(several, "pivot", "left_semi").select("node", "apart", "most", "component", F.posexplode("keys").alias("place", "key"))
+    shared = keyed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.expr(_FIRST)).alias("any_first"))
+    return keyed.join(shared.where("least <> most and any_first"), "key", "left_semi")
 
-    counted = texts.select("text").mapInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    frequency = np.zeros(COUNTERS, np.int64)
-    frequency[counted["slot"]] = counted["n"]
-    shared = texts.sparkSession.sparkContext.broadcast(frequency)
 
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, data, offsets in slices(batch.column(0)):
-                keys = []
-                sets = shingle_sets(data, offsets, length)
-                for own in sets:
-                    ordered = own[np.lexsort((own, shared.value[(own % np.uint64(COUNTERS)).astype(np.int64)]))]
-                    keys.append(ordered[: len(own) - -(-percent * len(own) // 100) + 1])
-                times = [len(own) for own in keys]
-                taken = pa.array(np.repeat(np.arange(first, first + len(sets)), times))
-                sizes = np.repeat(np.array([len(own) for own in sets], np.int64), times)
-                columns = [pa.array(np.concatenate(keys).view(np.int64)), batch.column(1).take(taken), pa.array(sizes), batch.column(2).take(taken)]
-                yield pa.RecordBatch.from_arrays(columns, names=["key", "node", "n", "component"])
+def _pairs_left(groups: DataFrame) -> DataFrame:
+    """(node, pivot) for nodes of different components that may be similar, by a difference that they share.
 
-    return texts.select("text", "node", "component").mapInArrow(make, "key long, node long, n long, component long")
+    If it is the first one that they share, they share no more than follow it in both. That must be
+    enough for two similar sets, so pairs that meet only in frequent differences are left out.
+    """
+    columns = ["apart", "most", "place", "component"]
+    one = groups.where(_FIRST)
+    other = groups.select("key", F.col("node").alias("pivot"), *[F.col(c).alias(f"other_{c}") for c in columns])
+    shared = F.least(F.col("apart") - F.col("place"), F.col("other_apart") - F.col("other_place"))
+    enough = 2 * shared >= F.col("apart") + F.col("other_apart") - F.least("most", "other_most")
+    pairs = one.join(other, "key").where("component <> other_component and apart <= other_apart").where(enough)
+    return pairs.select(F.least("node", "pivot").alias("node"), F.greatest("node", "pivot").alias("pivot")).distinct()
 
 
-def _numbered(docs: DataFrame) -> DataFrame | None:
-    """``docs`` with ``_row``, a number for each row in the order of doc_id and text; None if no doc_id repeats.
+def _numbered(docs: DataFrame, row: str = "_row") -> DataFrame | None:
+    """``docs`` with ``row``, a number for each row in the order of doc_id and text; None if no doc_id repeats.
 
     A null id has no number.
     """
@@ -288,7 +308,7 @@ def _numbered(docs: DataFrame) -> DataFrame | None:
     if docs.where(doc_id.isNotNull()).groupBy(doc_id.alias("id")).agg(F.count("*").alias("times")).where("times > 1").isEmpty():
         return None
     ordered = docs.repartitionByRange(doc_id, "text").sortWithinPartitions(doc_id, "text", *docs.columns)
-    return stored(ordered.withColumn("_row", F.when(doc_id.isNotNull(), F.monotonically_increasing_id())), "numbered-rows")
+    return stored(ordered.withColumn(row, F.when(doc_id.isNotNull(), F.monotonically_increasing_id())), "numbered-rows")
 
 
 def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT) -> DataFrame:
@@ -313,7 +333,12 @@ def link_documents(docs: DataFrame, length: int = WORDS, percent: int = PERCENT)
 
 
 def _linked(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    """``link_documents`` for ``docs`` (doc_id, text) in which no id repeats, except null."""
+    """``link_documents`` for ``docs`` (doc_id, text) in which no id repeats, except null, as a stored table."""
+    with passing_tables(docs.sparkSession):
+        return stored(_components_of(docs, length, percent), "linked-documents", stays=True)
+
+
+def _components_of(docs: DataFrame, length: int, percent: int) -> DataFrame:
     sets = stored(_sets_of(docs, length, percent), "shingle-sets")
     digest = ["n", "low", "high"]
     classes = sets.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("node")).where("node is not null")
@@ -327,23 +352,23 @@ def _linked(docs: DataFrame, length: int, percent: int) -> DataFrame:
     shared = stored(repeated.join(buckets, "key"), "shared-signatures")
     centrality = shared.groupBy("node").agg(F.sum("members").alias("met"))
     texts = stored(docs.join(centrality, F.col("doc_id") == F.col("node"), "left_semi").withColumnRenamed("doc_id", "node"), "candidate-texts")
-
-    ranked = shared.join(centrality, "node")
-    pivots = ranked.groupBy("key").agg(F.max_by("node", F.struct("met", -F.col("node"))).alias("pivot"))
-    spokes = shared.join(pivots, "key").where("node <> pivot")
-    spokes = spokes.select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b")).distinct()
-    links = stored(_verified(spokes, texts, length, percent), "links")
-    around = components(links).withColumnRenamed("component", "found")
-
-    placed = shared.join(around, "node", "left").select("key", "node", "n", "members", F.coalesce("found", "node").alias("component"))
-
-    few = _across(placed.where(F.col("members") <= FEW).drop("members"), percent)
-    many = placed.where(F.col("members") > FEW)
-    open_keys = many.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    open_nodes = many.join(open_keys, "key", "left_semi").select("node", "component").distinct()
-    crowded = _across(_rarest(stored(texts.join(open_nodes, "node"), "open-texts"), length, percent), percent)
-    more = stored(_verified(few.unionByName(crowded).distinct(), texts, length, percent), "links")
-    final = components(links.unionByName(more))
+    frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(texts, length))
+
+    # The most central set of a signature is the first pivot, later the one least apart from the pivot before.
+    groups = shared.join(centrality, "node").select("key", "node", (-F.col("met")).alias("apart"))
+    links = None
+    for level in range(LEVELS + 1):
+        if level < LEVELS:
+            pivots = groups.groupBy("key").agg(F.min_by("node", F.struct("apart", "node")).alias("pivot"))
+            pairs = groups.join(pivots, "key").where("node <> pivot").select("node", "pivot").distinct()
+        else:
+            pairs = _pairs_left(groups)
+        compared = stored(_compared(pairs, texts, length, percent, frequency), "compared-sets")
+        similar = compared.where("similar").select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+        links = similar if links is None else links.unionByName(similar)
+        final = components(links)
+        if level < LEVELS:
+            groups = stored(_open_groups(compared, final.withColumnRenamed("component", "found")), "open-groups")
 
     of_class = classes.join(final, "node", "left").select(*digest, F.coalesce("component", "node").alias("component"))
     return sets.join(of_class, digest, "left").select(
@@ -356,12 +381,15 @@ def one_of_each(docs: DataFrame, length: int = WORDS, percent: int = PERCENT) ->
 
     Of rows in a group that repeat this id, the one with the smallest text stays. Rows with a null id all stay.
     """
-    rows = _numbered(docs)
+    row = "_row"
+    while row in docs.columns:
+        row += "_"
+    rows = _numbered(docs, row)
     if rows is None:
-        rows = docs.withColumn("_row", F.col("doc_id").cast("long"))
-    linked = _linked(rows.select(F.col("_row").alias("doc_id"), "text"), length, percent)
-    surplus = stored(linked.where("component_id <> doc_id").select(F.col("doc_id").alias("_row")), "surplus")
-    return rows.join(surplus, "_row", "left_anti").select(*docs.columns)
+        rows = docs.withColumn(row, F.col("doc_id").cast("long"))
+    linked = _linked(rows.select(F.col(row).alias("doc_id"), "text"), length, percent)
+    surplus = linked.where("component_id <> doc_id").select(F.col("doc_id").alias(row))
+    return rows.join(surplus, row, "left_anti").select(*docs.columns)
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +17,24 @@ def shared_folder(spark: SparkSession) -> str:
     return root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_intermediate")
 
 
-def stored(rows: DataFrame, name: str) -> DataFrame:
+_PASSING: ContextVar[list[str] | None] = ContextVar("tables to delete", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Deletes the tables that ``stored`` writes inside the block when it ends, except those marked to stay."""
+    outer, own = _PASSING.get(), []
+    _PASSING.set(own)
+    try:
+        yield
+    finally:
+        _PASSING.set(outer)
+        for path in own:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def stored(rows: DataFrame, name: str, stays: bool = False) -> DataFrame:
     """``rows`` written once as Parquet on shared storage and read back.
 
     This cuts the lineage without tying the data to the executors that made it, and gives the
@@ -22,5 +42,7 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+    if _PASSING.get() is not None and not stays:
+        _PASSING.get().append(path)
     rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -86,3 +86,22 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     stop = inside[:-1] & ~inside[1:]
     stop[firsts[1:]] |= inside[firsts[1:]]
     return start, np.flatnonzero(stop), np.searchsorted(offsets, start, side="right") - 1
+
+
+_PLACES = np.random.default_rng(61).integers(0, 1 << 64, 1 << 12, dtype=np.uint64)
+
+
+def word_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, codes: np.ndarray = BYTE_CODES) -> np.ndarray:
+    """Hashes of words in the order of their bytes, with a random factor of its own for each place in a word.
+
+    Unlike powers of one number, such factors leave no pattern of letters under which long words collide.
+    """
+    global _PLACES
+    length = end - start
+    while len(length) and len(_PLACES) < length.max():
+        # Seeded by the length so far, so that every process has the same factors.
+        _PLACES = np.concatenate([_PLACES, np.random.default_rng(len(_PLACES)).integers(0, 1 << 64, len(_PLACES), dtype=np.uint64)])
+    before = np.cumsum(length) - length
+    place = np.arange(int(length.sum())) - np.repeat(before, length)
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(codes[data[place + np.repeat(start, length)]] * _PLACES[place])])
+    return mixed(sums[before + length] - sums[before] + length.astype(np.uint64))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.mllib.common import callMLlibFunc
 from pyspark.mllib.linalg import Matrices
@@ -95,14 +96,16 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     if not n:
         return spark.createDataFrame([], result)
     summed = rows.select(F.posexplode("x").alias("place", "x")).groupBy("place").agg(F.sum("x").alias("sum")).orderBy("place").collect()
-    sums = F.array([F.lit(r["sum"]).cast("long") for r in summed])
-    width = len(summed)
-    # Whole numbers up to the one division, so that centring loses nothing.
-    apart = F.zip_with("x", sums, lambda x, total: (x.cast(_EXACT) * n - total).cast(_EXACT))
+    sums, width = [r["sum"] for r in summed], len(summed)
+    # The whole part of the mean is taken off in whole numbers, so that centring loses nothing.
+    middle = F.array([F.lit(total // n).cast("long") for total in sums])
+    rest = F.array([F.lit(total % n / n) for total in sums])
+    apart = F.zip_with(F.zip_with("x", middle, lambda x, m: (x - m).cast("double")), rest, lambda x, r: x - r)
 
-    centred = rows.select("row", array_to_vector(F.transform(apart, lambda x: x.cast("double") / n)).alias("vector"))
+    centred = rows.select("row", array_to_vector(apart).alias("vector"))
     matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(centred, "vector"), n, width)
-    blocks = matrix.toBlockMatrix(max(1, BLOCK // width), width)
+    # Read by the scatter's two sides and by the projection.
+    blocks = matrix.toBlockMatrix(max(1, BLOCK // width), width).persist(StorageLevel.DISK_ONLY)
     found = principal_components(blocks)
     kept = min(components, len(found.variances))
     if not kept:
@@ -112,12 +115,14 @@ def whiten(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     projected = blocks.multiply(whitening).toIndexedRowMatrix()
     placed = callMLlibFunc("getIndexedRows", projected._java_matrix_wrapper._java_model)
     white = stored(placed.select(F.col("index").alias("row"), vector_to_array("vector").alias("white")), "whitened-rows")
+    blocks._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
     pairs = [(i, j) for i in range(kept) for j in range(i + 1)]
     spread = white.agg(*[F.covar_pop(F.col("white")[i], F.col("white")[j]).alias(f"c{i}_{j}") for i, j in pairs]).first()
     error = max(abs(value - (i == j)) for (i, j), value in zip(pairs, spread))
 
-    squares = F.aggregate(apart, F.lit(0).cast(_EXACT), lambda total, x: (total + x * x).cast(_EXACT))
+    exact = F.zip_with("x", F.array([F.lit(total).cast("long") for total in sums]), lambda x, total: (x.cast(_EXACT) * n - total).cast(_EXACT))
+    squares = F.aggregate(exact, F.lit(0).cast(_EXACT), lambda total, x: (total + x * x).cast(_EXACT))
     explained = F.array([F.lit(float(share)) for share in found.variances[:kept] / found.total])
     return rows.select("row", "vec_id", squares.alias("deviation")).join(white, "row").select(
         "vec_id", "deviation", F.posexplode("white").alias("place", "whitened")

@@ -5,7 +5,7 @@ import pytest
 
 from flatfold.llm import jaccard
 
-SCHEMA = "doc_id long, text string, source string, n long, node string, component int, signatures string"
+SCHEMA = "doc_id long, text string, source string, n long, node string, _row int, signatures string"
 
 
 def rows_of(texts):
@@ -58,15 +58,42 @@ def near_copies(seed):
     return list(enumerate(texts, 100))
 
 
+def doubled(word, times):
+    """A word of two letters that alternate such that hashes by powers of one number collide."""
+    for _ in range(times):
+        word += word.translate({97: 98, 98: 97})
+    return word
+
+
 ODD = [
+    (12, doubled("a", 10)), (13, doubled("b", 10)), (14, "z" * 1_000_000), (15, "z" * 999_999),
     (1, None), (2, ""), (3, " \n\t"), (4, "one"), (5, "ONE"), (6, "one two"), (7, "One two"), (8, "É a b c"), (9, "é a b c"),
     (10, "same words here " * 2000), (11, "Same words\vhere " * 1999),
 ]
 
 
+def template_copies(seed):
+    """Many copies of two long texts, each with a few changed words, most of them not similar to each other."""
+    draw = random.Random(seed)
+    vocabulary = [f"w{i}" for i in range(5000)]
+    texts = []
+    for _ in range(2):
+        template = draw.choices(vocabulary, k=150)
+        other = template[:100] + draw.choices(vocabulary, k=50)
+        for words in [template] * 120 + [other] * 60:
+            words = list(words)
+            for _ in range(draw.choice([1, 2, 3, 4, 5, 8])):
+                words[draw.randrange(150)] = draw.choice(vocabulary)
+            texts.append(" ".join(words))
+    draw.shuffle(texts)
+    return list(enumerate(texts, 1000))
+
+
+@pytest.mark.parametrize("levels", [1, 2])
 @pytest.mark.parametrize("length, percent", [(3, 90), (5, 80)])
-def test_links_match_all_pairs(spark, length, percent):
-    texts = near_copies(length) + ODD
+def test_links_match_all_pairs(spark, monkeypatch, length, percent, levels):
+    monkeypatch.setattr(jaccard, "LEVELS", levels)
+    texts = near_copies(length) + ODD + template_copies(length)
     docs = spark.createDataFrame(rows_of(texts), SCHEMA)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.link_documents(docs, length, percent).collect()}
     assert found == by_brute_force(texts, length, percent)

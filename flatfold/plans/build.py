@@ -29,7 +29,7 @@ from flatfold.operators.inference import infer_event_schemas
 from flatfold.operators.names import check_spec_names
 from flatfold.operators.projection import event_table_columns, flatten_event, project_source, project_user_fact
 from flatfold.sources.shards import scan_shard, scan_shard_range
-from flatfold.sources.tables import ensure_database, qualified, read_table, replace_table, table_exists
+from flatfold.sources.tables import ensure_database, qualified, read_table, replace_table, stored_table, table_exists
 
 
 @dataclass(frozen=True)
@@ -215,7 +215,8 @@ def stored_positions(spark: SparkSession, database: str, table: str, day: str, k
     the Parquet reader's file path and row index; file offsets are a running sum over
     the per-file row counts, so no single task has to see the whole partition.
     """
-    rows = read_table(spark, database, table).where(F.col(PARTITION_COLUMN) == F.lit(day).cast("date"))
+    rows = read_table(spark, database, stored_table(spark, database, table))
+    rows = rows.where(F.col(PARTITION_COLUMN) == F.lit(day).cast("date"))
     placed = rows.select(
         PARTITION_COLUMN,
         *keys,

@@ -17,7 +17,7 @@ from flatfold.config import KIND_TYPES, NameRules
 from flatfold.operators.names import check_spec_names
 from flatfold.operators.reports import schema_drift_report
 from flatfold.plans.build import Layout, event_tables, read_spec, store_spec
-from flatfold.sources.tables import qualified, quote
+from flatfold.sources.tables import add_columns
 
 log = logging.getLogger(__name__)
 
@@ -45,11 +45,11 @@ def evolve_event_tables(
         spark.createDataFrame([(r["event_name"], r["key"], r["kind_after"]) for r in added], stored.schema)
     )
     check_spec_names(extended, rules, layout.source, layout.user_fact)
+    new_columns: dict[str, dict[str, str]] = {}
     for r in added:
-        spark.sql(
-            f"ALTER TABLE {qualified(layout.database, r['event_name'])} "
-            f"ADD COLUMNS ({quote(r['key'])} {KIND_TYPES[r['kind_after']]})"
-        )
+        new_columns.setdefault(r["event_name"], {})[r["key"]] = KIND_TYPES[r["kind_after"]]
+    for event, columns in new_columns.items():
+        add_columns(spark, layout.database, event, columns)
     store_spec(extended, layout)
     rows = [(r["event_name"], r["key"], KIND_TYPES[r["kind_after"]]) for r in added]
     return spark.createDataFrame(rows, "table_name string, column_name string, column_type string")

@@ -5,20 +5,25 @@ holds. A refresh appends the rows strictly above the mark and strictly below the
 midnight that starts the run's day, with one ``as_of`` clock for every table. The source
 is refreshed first, so the derived tables see the same day's rows.
 
-Plain Parquet has no transactions, so each append is bracketed by entries in a small run
-log table: the mark and touched dates are recorded before the write and the row count
-after it. A run that stopped part way is resumed by calling it again with the same
-``as_of``: finished tables are skipped, and a table whose append was started but not
-recorded as finished first has the rows above its recorded mark removed from the
-recorded dates, then is appended again. A run with another ``as_of`` first does the same
-clean-up for every unfinished run, so half an append never raises a table's mark.
+A small run log holds the marks, so no run scans a table for its mark unless something
+else changed it. One grouped pass counts the new rows of all derived tables. Tables that
+took part in the run before read only the dates that the source has just gained.
+
+Plain Parquet has no transactions, so appends are bracketed by entries in the log: marks
+and touched dates before the write, row counts after it. A run that stopped part way is
+resumed by calling it again with the same ``as_of``: finished tables are skipped, and a
+table whose append was started but not recorded as finished first has the rows above its
+recorded mark removed from the recorded dates, then is appended again. A run with another
+``as_of`` first does the same clean-up for every unfinished run, so half an append never
+raises a table's mark. Runs of one property must not overlap.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Callable
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -43,9 +48,10 @@ from flatfold.sources.tables import (
     append_table,
     ensure_database,
     overwrite_partitions,
-    qualified,
     read_table,
     replace_table,
+    rewrite_partitions,
+    stored_table,
     table_exists,
     write_partitioned,
 )
@@ -54,9 +60,11 @@ log = logging.getLogger(__name__)
 
 LOG_SCHEMA = T.StructType(
     [
+        T.StructField("seq", T.LongType()),
         T.StructField("as_of_us", T.LongType()),
         T.StructField("attempt", T.IntegerType()),
         T.StructField("table_name", T.StringType()),
+        T.StructField("stored_in", T.StringType()),
         T.StructField("status", T.StringType()),
         T.StructField("mark_before", T.LongType()),
         T.StructField("rows_appended", T.LongType()),
@@ -65,6 +73,8 @@ LOG_SCHEMA = T.StructType(
     ]
 )
 RUN_DONE = "*"
+DAY_US = 86_400_000_000
+PARALLEL_TABLES = 6
 STATS_SCHEMA = "table_name string, rows_appended bigint, mark_after bigint"
 
 
@@ -76,101 +86,137 @@ class TableRefresh:
     mark_before: int | None
 
 
+@dataclass
+class NewRows:
+    """How many rows a table gets, the greatest event_timestamp among them, and their dates."""
+
+    n: int = 0
+    top: int | None = None
+    dates: frozenset[dt.date] = frozenset()
+
+    def __add__(self, other: NewRows) -> NewRows:
+        tops = [top for top in (self.top, other.top) if top is not None]
+        return NewRows(self.n + other.n, max(tops, default=None), self.dates | other.dates)
+
+
 def _micros(as_of: dt.datetime | str) -> int:
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (as_utc(as_of) - epoch) // dt.timedelta(microseconds=1)
 
 
 class RunLog:
-    """Per-run, per-table entries of started and finished appends, stored as a small table."""
+    """What was appended to which table, and their marks: one entry per table and step of a run.
+
+    The whole log is read once, since it grows by a few entries per table and day.
+    """
 
     def __init__(self, spark: SparkSession, layout: Layout, as_of: dt.datetime | str):
         self.spark = spark
         self.layout = layout
-        self.as_of_us = _micros(as_of)
         ensure_database(spark, layout.database)
         if not table_exists(spark, layout.database, layout.run_log):
-            empty = spark.createDataFrame([], LOG_SCHEMA)
-            write_partitioned(empty, layout.database, layout.run_log, "overwrite", partition_by=None)
-        self._clean_up_other_runs()
-        entries = self._entries()
-        attempts = sorted({r["attempt"] for r in entries})
-        last = attempts[-1] if attempts else None
-        finished = last is not None and any(
-            r["attempt"] == last and r["table_name"] == RUN_DONE for r in entries
-        )
-        if last is None or finished:
-            self.attempt = 0 if last is None else last + 1
-            self.resuming = False
-        else:
-            self.attempt = last
-            self.resuming = True
-        self.current = [r for r in entries if r["attempt"] == self.attempt]
-        # Marks read in this run, before any of its appends to that table.
-        self.marks: dict[str, int | None] = {}
-
-    def _entries(self) -> list:
-        df = read_table(self.spark, self.layout.database, self.layout.run_log)
-        return df.where(F.col("as_of_us") == F.lit(self.as_of_us)).collect()
-
-    def _clean_up_other_runs(self) -> None:
-        """Take back the half-written appends of stopped runs of another clock, latest first, and close those runs."""
-        entries = read_table(self.spark, self.layout.database, self.layout.run_log)
-        others = entries.where(F.col("as_of_us") != F.lit(self.as_of_us))
-        run = ["as_of_us", "attempt"]
-        closed = others.where(F.col("table_name") == RUN_DONE).select(*run)
-        left = others.join(closed, run, "left_anti").collect()
-        done = {(r["as_of_us"], r["attempt"], r["table_name"]) for r in left if r["status"] == "done"}
-        for as_of_us, attempt in sorted({(r["as_of_us"], r["attempt"]) for r in left}, reverse=True):
-            for r in left:
-                key = (r["as_of_us"], r["attempt"], r["table_name"])
-                if key[:2] == (as_of_us, attempt) and r["status"] == "started" and key not in done:
-                    _remove_partial_append(self.spark, self.layout, r["table_name"], r["mark_before"], r["dates"])
-            self._store((as_of_us, attempt, RUN_DONE, "done", None, None, None, []))
-
-    def _store(self, row: tuple) -> None:
-        df = self.spark.createDataFrame([row], LOG_SCHEMA)
-        write_partitioned(df, self.layout.database, self.layout.run_log, "append", partition_by=None)
-
-    def done(self, table: str):
-        for r in self.current:
-            if r["table_name"] == table and r["status"] == "done":
-                return r
-        return None
-
-    def started(self, table: str):
-        for r in self.current:
-            if r["table_name"] == table and r["status"] == "started":
-                return r
-        return None
+            write_partitioned(spark.createDataFrame([], LOG_SCHEMA), layout.database, layout.run_log, "overwrite", None)
+        self.entries = sorted(read_table(spark, layout.database, layout.run_log).collect(), key=lambda r: r["seq"])
+        self.pending: list[Row] = []
+        self.start(as_of)
+
+    def start(self, as_of: dt.datetime | str) -> None:
+        """Begin a run of this clock, or go on with one that stopped."""
+        self.as_of_us = _micros(as_of)
+        self.attempt = 0
+        for as_of_us, attempt in sorted(self._open_runs(), reverse=True):
+            if as_of_us != self.as_of_us:
+                self._take_back(as_of_us, attempt)
+        attempts = [r["attempt"] for r in self.entries if r["as_of_us"] == self.as_of_us]
+        if attempts:
+            self.attempt = max(attempts)
+            if (self.as_of_us, self.attempt) not in self._open_runs():
+                self.attempt += 1
+
+    def _open_runs(self) -> set[tuple[int, int]]:
+        runs = {(r["as_of_us"], r["attempt"]) for r in self.entries if r["as_of_us"] is not None}
+        return runs - {(r["as_of_us"], r["attempt"]) for r in self.entries if r["table_name"] == RUN_DONE}
+
+    def _take_back(self, as_of_us: int, attempt: int) -> None:
+        """Remove the half-written appends of a stopped run of another clock, and close the run."""
+        own = [r for r in self.entries if (r["as_of_us"], r["attempt"]) == (as_of_us, attempt)]
+        done = {r["table_name"] for r in own if r["status"] == "done"}
+        for r in own:
+            if r["status"] == "started" and r["table_name"] not in done:
+                _remove_partial_append(self.spark, self.layout, r["table_name"], r["mark_before"], r["dates"])
+                self.note(r["table_name"], "changed", None)
+        self.as_of_us, current = as_of_us, self.as_of_us
+        self.attempt, own_attempt = attempt, self.attempt
+        self.write(RUN_DONE, "done", None)
+        self.as_of_us, self.attempt = current, own_attempt
+
+    def _latest(self, table: str, *statuses: str) -> Row | None:
+        """The latest entry of this run for a table with one of the statuses."""
+        run = (self.as_of_us, self.attempt)
+        own = (r for r in reversed(self.entries) if r["table_name"] == table and (r["as_of_us"], r["attempt"]) == run)
+        return next((r for r in own if r["status"] in statuses), None)
+
+    def done(self, table: str) -> Row | None:
+        return self._latest(table, "done")
+
+    def started(self, table: str) -> Row | None:
+        return self._latest(table, "started")
+
+    def state(self, table: str) -> Row | None:
+        """The entry that holds a table's mark; None if the table was changed or replaced since, or is new."""
+        last = next((r for r in reversed(self.entries) if r["table_name"] == table and r["status"] != "started"), None)
+        if last is None or last["status"] == "changed":
+            return None
+        return last if last["stored_in"] == stored_table(self.spark, self.layout.database, table) else None
+
+    def in_step(self, table: str) -> bool:
+        """Whether the table has all rows that the source held before this run's append to it."""
+        own, gained = self.state(table), self.done(self.layout.source)
+        if own is None or gained is None or gained["mark_before"] is None or self.state(self.layout.source) is None:
+            return False
+        source = [r for r in self.entries if r["table_name"] == self.layout.source and r["status"] != "started"]
+        before = [r for r in source if (r["as_of_us"], r["attempt"]) != (self.as_of_us, self.attempt)]
+        # A source that was built past the cutoff of the table's last run held rows that the table still lacks.
+        cutoff = own["as_of_us"] - own["as_of_us"] % DAY_US
+        return bool(before) and own["seq"] > before[-1]["seq"] and gained["mark_before"] < cutoff
+
+    def note(self, table: str, status: str, mark_before, rows=None, mark_after=None, dates=(), of_run: bool = True) -> None:
+        """Add an entry that is stored with the next ``write``."""
+        seq = max(self.entries[-1]["seq"] + 1 if self.entries else 0, time.time_ns() // 1000)
+        stored_in = None if table == RUN_DONE else stored_table(self.spark, self.layout.database, table)
+        run = (self.as_of_us, self.attempt) if of_run and status != "changed" else (None, None)
+        values = (seq, *run, table, stored_in, status, mark_before, rows, mark_after, sorted(dates))
+        self.pending.append(Row(**dict(zip(LOG_SCHEMA.names, values))))
+        self.entries.append(self.pending[-1])
+
+    def flush(self) -> None:
+        if self.pending:
+            rows = self.spark.createDataFrame([tuple(r) for r in self.pending], LOG_SCHEMA).coalesce(1)
+            write_partitioned(rows, self.layout.database, self.layout.run_log, "append", partition_by=None)
+            self.pending = []
 
     def write(self, table: str, status: str, mark_before, rows=None, mark_after=None, dates=()) -> None:
-        row = (self.as_of_us, self.attempt, table, status, mark_before, rows, mark_after, list(dates))
-        self._store(row)
-        self.current = [*self.current, Row(**dict(zip(LOG_SCHEMA.names, row)))]
+        self.note(table, status, mark_before, rows, mark_after, dates)
+        self.flush()
 
     def finish_run(self) -> None:
         self.write(RUN_DONE, "done", None)
 
 
+def note_change(spark: SparkSession, layout: Layout, *tables: str) -> None:
+    """Tell later refreshes that something else changed these tables, so that they look up the marks again."""
+    if table_exists(spark, layout.database, layout.run_log):
+        values = [(time.time_ns() // 1000 + i, None, None, t, None, "changed", None, None, None, []) for i, t in enumerate(tables)]
+        rows = spark.createDataFrame(values, LOG_SCHEMA).coalesce(1)
+        write_partitioned(rows, layout.database, layout.run_log, "append", partition_by=None)
+
+
 def _remove_partial_append(spark: SparkSession, layout: Layout, table: str, mark_before, dates) -> None:
     """Drop the rows above the recorded mark from the recorded dates of a table."""
-    if not dates:
-        return
-    target = read_table(spark, layout.database, table)
-    columns = target.columns
-    day = F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates])
-    keep = target.where(day)
-    if mark_before is not None:
-        keep = keep.where(F.col("event_timestamp") <= F.lit(mark_before))
-    else:
-        keep = keep.where(F.lit(False))
-    staging = f"{table}__kept"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(layout.database, staging)}")
-    write_partitioned(keep.select(*columns), layout.database, staging, "overwrite")
-    kept = read_table(spark, layout.database, staging, columns)
-    overwrite_partitions(kept, layout.database, table, list(dates))
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(layout.database, staging)}")
+    if dates:
+        rows = read_table(spark, layout.database, table)
+        kept = rows.where(F.lit(False) if mark_before is None else F.col("event_timestamp") <= F.lit(mark_before))
+        rewrite_partitions(kept, layout.database, table, list(dates))
 
 
 def start_mark(run: RunLog, table: str) -> tuple[int | None, bool]:
@@ -178,46 +224,38 @@ def start_mark(run: RunLog, table: str) -> tuple[int | None, bool]:
     partial = run.started(table)
     if partial is not None:
         return partial["mark_before"], True
-    if table not in run.marks:
-        run.marks[table] = high_water_mark(read_table(run.spark, run.layout.database, table, ["event_timestamp"]))
-    return run.marks[table], False
-
-
-def logged_append(
-    run: RunLog,
-    table: str,
-    rows_after: Callable[[int | None], DataFrame],
-    cluster: list[str],
-    window_start_us: int | None = None,
-) -> TableRefresh:
-    """Append ``rows_after(mark)`` to a table once per run, recording the step in the run log."""
-    spark, layout = run.spark, run.layout
-    finished = run.done(table)
-    if finished is not None:
-        return TableRefresh(table, finished["rows_appended"], finished["mark_after"], finished["mark_before"])
+    state = run.state(table)
+    if state is not None:
+        return state["mark_after"], False
+    return high_water_mark(read_table(run.spark, run.layout.database, table, ["event_timestamp"])), False
+
+
+def clean_start(run: RunLog, table: str) -> int | None:
+    """The mark a table's append starts from, after removing what a stopped attempt left of it."""
     mark, partial = start_mark(run, table)
     if partial:
-        _remove_partial_append(spark, layout, table, mark, run.started(table)["dates"])
-    if window_start_us is not None and mark is not None and mark < window_start_us:
-        log.warning(
-            "%s: mark %s is older than the first shard read (%s); rows in between are not loaded",
-            table,
-            mark,
-            window_start_us,
-        )
-    rows = rows_after(mark)
-    stats = rows.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("event_timestamp").alias("top"),
-        F.array_sort(F.collect_set(PARTITION_COLUMN)).alias("dates"),
-    ).first()
-    n, top, dates = stats["n"], stats["top"], stats["dates"] or []
-    if n:
-        run.write(table, "started", mark, dates=dates)
-        append_table(rows, layout.database, table, cluster=cluster)
-    after = top if mark is None or (top is not None and top > mark) else mark
-    run.write(table, "done", mark, n, after, dates)
-    return TableRefresh(table, n, after, mark)
+        _remove_partial_append(run.spark, run.layout, table, mark, run.started(table)["dates"])
+    return mark
+
+
+def new_rows_by_event(rows: DataFrame) -> dict[str | None, NewRows]:
+    """New rows of each event name, in one grouped pass."""
+    found = rows.groupBy("event_name").agg(
+        F.count(F.lit(1)).alias("n"), F.max("event_timestamp").alias("top"), F.collect_set(PARTITION_COLUMN).alias("dates")
+    )
+    return {r["event_name"]: NewRows(r["n"], r["top"], frozenset(r["dates"])) for r in found.collect()}
+
+
+def finished(run: RunLog, table: str) -> TableRefresh | None:
+    """The outcome of a table that this run has finished already."""
+    r = run.done(table)
+    return None if r is None else TableRefresh(table, r["rows_appended"], r["mark_after"], r["mark_before"])
+
+
+def note_done(run: RunLog, table: str, mark: int | None, new: NewRows) -> TableRefresh:
+    after = max((top for top in (mark, new.top) if top is not None), default=None)
+    run.note(table, "done", mark, new.n, after, new.dates)
+    return TableRefresh(table, new.n, after, mark)
 
 
 class Refresher:
@@ -232,6 +270,7 @@ class Refresher:
         rules: NameRules = NameRules(),
         options: FlattenOptions = FlattenOptions(),
         lookback_days: int = 2,
+        run: RunLog | None = None,
     ):
         self.spark = spark
         self.raw_path = raw_path
@@ -241,8 +280,11 @@ class Refresher:
         self.options = options
         self.lookback_days = lookback_days
         self.cutoff = day_start_micros(self.as_of)
-        self.run = RunLog(spark, layout, self.as_of)
-        self.results: dict[str, TableRefresh] = {}
+        if run is None:
+            run = RunLog(spark, layout, self.as_of)
+        else:
+            run.start(self.as_of)
+        self.run = run
 
     def _bounded(self, df: DataFrame, mark: int | None) -> DataFrame:
         return before_day_cutoff(after_high_water_mark(df, mark), self.as_of)
@@ -270,48 +312,79 @@ class Refresher:
 
         return rows
 
-    def stage_delta(self, plan: dict[str, list[tuple[str, str]]]) -> DataFrame | None:
-        """Store once the source rows any pending event table still needs, and read them back.
-
-        Every pending table's append starts at its own mark, so the rows above the lowest
-        of those marks and below the cutoff cover all of them. Writing that slice once
-        means each table's append reads a day or two of rows instead of the whole history,
-        and the stored slice cuts the lineage, so a lost executor never re-reads the source.
-        """
-        pending = [e for e in plan if self.run.done(e) is None]
-        if not pending:
-            return None
-        marks = [start_mark(self.run, e)[0] for e in pending]
-        low = None if any(m is None for m in marks) else min(marks)
-        slice_ = self._bounded(read_source(self.spark, self.layout), low).where(F.col("event_name").isin(pending))
-        table = f"{self.layout.source}__delta"
-        replace_table(slice_.select(*SOURCE_COLUMNS), self.layout.database, table)
-        return read_table(self.spark, self.layout.database, table, SOURCE_COLUMNS)
-
     def refresh_source(self) -> TableRefresh:
+        run, table = self.run, self.layout.source
+        if finished(run, table):
+            return finished(run, table)
+        mark = clean_start(run, table)
         first, _ = recent_shard_window(self.as_of, self.lookback_days)
-        r = logged_append(self.run, self.layout.source, self.source_rows, SOURCE_CLUSTER, suffix_start_micros(first))
-        self.results["source"] = r
-        return r
+        if mark is not None and mark < suffix_start_micros(first):
+            log.warning("%s: mark %s is older than the first shard read (%s); rows in between are not loaded", table, mark, first)
+        rows = self.source_rows(mark)
+        new = sum(new_rows_by_event(rows).values(), NewRows())
+        if new.n:
+            run.write(table, "started", mark, dates=new.dates)
+            append_table(rows, self.layout.database, table, cluster=SOURCE_CLUSTER)
+        return note_done(run, table, mark, new)
+
+    def _new_rows(self, marks: dict[str, int | None]) -> tuple[DataFrame, dict[str, NewRows]]:
+        """Source rows that hold all new rows of these derived tables, and how many each table gets."""
+        source = read_source(self.spark, self.layout)
+        if all(self.run.in_step(table) for table in marks):
+            gained = self.run.done(self.layout.source)
+            if not gained["rows_appended"]:
+                return source, {table: NewRows() for table in marks}
+            # The dates prune the partitions; older rows of the same dates are in the tables already.
+            source = source.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in gained["dates"]]))
+            source = self._bounded(source, gained["mark_before"])
+        else:
+            source = self._bounded(source, None if None in marks.values() else min(marks.values()))
+        counts: dict[str, NewRows] = {}
+        if self.layout.user_fact in marks:
+            counts[self.layout.user_fact] = sum(new_rows_by_event(after_high_water_mark(source, marks[self.layout.user_fact])).values(), NewRows())
+        events = {table: mark for table, mark in marks.items() if table != self.layout.user_fact}
+        if events:
+            own_mark = F.create_map([F.lit(x) for table, mark in events.items() for x in (table, -1 << 63 if mark is None else mark)])
+            above = source.where(F.col("event_name").isin(list(events))).where(F.col("event_timestamp") > own_mark[F.col("event_name")])
+            by_event = new_rows_by_event(above)
+            counts |= {table: by_event.get(table, NewRows()) for table in events}
+        return source, counts
+
+    def refresh_derived(self, plan: dict[str, list[tuple[str, str]] | None]) -> list[TableRefresh]:
+        """Append to each table of ``plan`` its new rows: event tables by their keys, user_fact by None."""
+        run = self.run
+        marks = {table: clean_start(run, table) for table in plan if run.done(table) is None}
+        if marks:
+            source, counts = self._new_rows(marks)
+            growing = [table for table in marks if counts[table].n]
+            for table in growing:
+                run.note(table, "started", marks[table], dates=counts[table].dates)
+            run.flush()
+
+            def append(table: str) -> None:
+                if plan[table] is None:
+                    rows, cluster = project_user_fact(self._bounded(source, marks[table]), self.options.on_duplicate), USER_FACT_CLUSTER
+                else:
+                    rows, cluster = self.event_rows(table, plan[table], source)(marks[table]), EVENT_CLUSTER
+                append_table(rows, self.layout.database, table, cluster=cluster)
+
+            # A day's rows of one event leave most executors idle, so a few tables are written at once.
+            with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
+                list(pool.map(append, growing))
+            for table, mark in marks.items():
+                note_done(run, table, mark, counts[table])
+        return [finished(run, table) for table in plan]
 
     def refresh_user_fact(self) -> TableRefresh:
-        r = logged_append(self.run, self.layout.user_fact, self.user_fact_rows, USER_FACT_CLUSTER)
-        self.results["user_fact"] = r
-        return r
+        return self.refresh_derived({self.layout.user_fact: None})[0]
 
     def refresh_event_tables(self) -> list[TableRefresh]:
-        out = []
-        plan = event_tables(self.spark, self.layout)
-        delta = self.stage_delta(plan)
-        for name, keys in plan.items():
-            r = logged_append(self.run, name, self.event_rows(name, keys, delta), EVENT_CLUSTER)
-            self.results[name] = r
-            out.append(r)
-        return out
+        return self.refresh_derived(event_tables(self.spark, self.layout))
 
-    def refresh_all(self) -> list[TableRefresh]:
+    def refresh_all(self, plan: dict[str, list[tuple[str, str]]] | None = None) -> list[TableRefresh]:
         """Source first, then user_fact and every event table, then the run is marked finished."""
-        out = [self.refresh_source(), self.refresh_user_fact(), *self.refresh_event_tables()]
+        events = event_tables(self.spark, self.layout) if plan is None else plan
+        out = [self.refresh_source(), *self.refresh_derived({self.layout.user_fact: None, **events})]
         self.run.finish_run()
         return out
 
@@ -396,8 +469,11 @@ def replay_daily_refreshes(
         epoch + dt.timedelta(microseconds=r["as_of_us"])
         for r in ran.orderBy("as_of_us", "run_id").toLocalIterator()
     ]
+    run, plan = None, event_tables(spark, layout)
     for as_of in clocks:
-        refresh_all(spark, raw_path, layout, as_of, rules, options, lookback_days)
+        refresher = Refresher(spark, raw_path, layout, as_of, rules, options, lookback_days, run)
+        refresher.refresh_all(plan)
+        run = refresher.run
     return clocks
 
 
@@ -445,6 +521,7 @@ def recover_late_rows(
     recovered = read_table(spark, layout.database, staging, SOURCE_COLUMNS)
     if recovered.limit(1).count():
         append_table(recovered, layout.database, layout.source, cluster=SOURCE_CLUSTER)
+        note_change(spark, layout, layout.source)
     return recovered
 
 
@@ -456,4 +533,5 @@ def rebuild_date_partitions(
     source = read_source(spark, layout).where(F.col(PARTITION_COLUMN).isin(wanted))
     rows = project_user_fact(source, options.on_duplicate)
     overwrite_partitions(rows, layout.database, layout.user_fact, dates, cluster=USER_FACT_CLUSTER)
+    note_change(spark, layout, layout.user_fact)
     return read_user_fact(spark, layout).where(F.col(PARTITION_COLUMN).isin(wanted))

@@ -1,5 +1,10 @@
 """Stored tables: partitioned, clustered writes, safe replacement and appends by name.
 
+A table that can be replaced is a view over its current version, a Parquet table of its own.
+Replacing it writes the next version and then switches the view in one statement, so a reader
+finds the old rows or the new ones at any time. The version before stays until the next
+replacement, for readers that started on it.
+
 Tables live in the session catalog as Parquet, partitioned by ``event_date``. Rows are
 range-partitioned and sorted on (event_date, clustering keys) before the write, so each
 day's files hold sorted, non-overlapping key ranges and Parquet min/max statistics let
@@ -13,11 +18,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatfold.config import PARTITION_COLUMN
 
 log = logging.getLogger(__name__)
 
+#: The view property that names the table with the rows.
+STORED_IN = "flatfold.stored_in"
+
 
 def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -39,10 +48,13 @@ def cluster_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_C
     """Co-locate rows by (partition column, keys) and sort them within each output task.
 
     A range shuffle splits a heavy day across several tasks instead of sending it to one,
-    and each task writes a contiguous, sorted slice of the key order.
+    and each task writes a contiguous, sorted slice of the key order. A hash of the plain
+    columns comes last in the ranges, so the rows of one frequent key are split as well.
     """
     order = [partition_by, *keys]
-    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    plain = [F.col(quote(f.name)) for f in df.schema.fields if not isinstance(f.dataType, nested)]
+    return df.repartitionByRange(*order, F.xxhash64(*plain)).sortWithinPartitions(*order)
 
 
 def rebalance_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_COLUMN) -> DataFrame:
@@ -74,54 +86,54 @@ def replace_table(
 ) -> None:
     """Replace a table only after its new contents are completely written.
 
-    The new rows go to a staging table beside the old one. Only when that write has
-    committed is the old table moved aside and the staging table renamed into its place;
-    a failed build leaves the old table readable and unchanged.
+    A failed build leaves the old table readable and unchanged. A plain table of that name, one
+    that was never replaced before, is moved aside for the first view; only then is there a
+    moment without a table.
     """
     ensure_database(spark := df.sparkSession, database)
-    staging = f"{table}__staging"
-    retired = f"{table}__retired"
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, staging)}")
+    before = stored_table(spark, database, table) if table_exists(spark, database, table) else None
+    number = 1 + (0 if before in (None, table) else int(before.rsplit("__v", 1)[1]))
+    version = f"{table}__v{number}"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
     out = cluster_rows(df, cluster, partition_by) if cluster is not None else df
-    write_partitioned(out, database, staging, "overwrite", partition_by)
-    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, retired)}")
-    had_old = table_exists(spark, database, table)
-    if had_old:
-        spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, retired)}")
-    try:
-        spark.sql(f"ALTER TABLE {qualified(database, staging)} RENAME TO {qualified(database, table)}")
-        if partition_by is not None:
-            _repoint_partitions(spark, database, table)
-    except Exception:
-        if had_old:
-            spark.sql(f"ALTER TABLE {qualified(database, retired)} RENAME TO {qualified(database, table)}")
-        raise
-    if had_old:
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, retired)}")
-
-
-def table_location(spark: SparkSession, database: str, table: str) -> str:
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
-    return next(r["data_type"] for r in rows if r["col_name"] == "Location")
-
-
-def _repoint_partitions(spark: SparkSession, database: str, table: str) -> None:
-    """Point every partition of a renamed managed table at its folder under the new location.
-
-    A metastore-backed catalog moves partition locations with the table; Spark's in-memory
-    catalog moves the folder but keeps the old partition locations, which would make the
-    renamed table read as empty. The partition values here are dates, so their folder
-    names need no escaping.
-    """
-    if spark.conf.get("spark.sql.catalogImplementation", "in-memory") != "in-memory":
-        return
-    root = table_location(spark, database, table).rstrip("/")
-    for (spec,) in spark.sql(f"SHOW PARTITIONS {qualified(database, table)}").collect():
-        column, value = spec.split("=", 1)
-        spark.sql(
-            f"ALTER TABLE {qualified(database, table)} PARTITION ({quote(column)} = '{value}') "
-            f"SET LOCATION '{root}/{spec}'"
-        )
+    write_partitioned(out, database, version, "overwrite", partition_by)
+    if before == table:
+        spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, f'{table}__v0')}")
+    _show_version(spark, database, table, version)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, f'{table}__v{number - 2}')}")
+
+
+def _show_version(spark: SparkSession, database: str, table: str, version: str) -> None:
+    """Let the table's name stand for a version, with the columns that this has now."""
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(database, table)} TBLPROPERTIES ('{STORED_IN}' = '{version}') "
+        f"AS SELECT * FROM {qualified(database, version)}"
+    )
+
+
+def stored_table(spark: SparkSession, database: str, table: str) -> str:
+    """The name of the table that holds the rows: the current version, or the table itself if it has none."""
+    properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
+    return next((r["value"] for r in properties if r["key"] == STORED_IN), table)
+
+
+def drop_earlier_version(spark: SparkSession, database: str, table: str) -> None:
+    """Delete the version before the current one now, not at the next replacement."""
+    version = stored_table(spark, database, table)
+    if version != table:
+        name, number = version.rsplit("__v", 1)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, f'{name}__v{int(number) - 1}')}")
+
+
+def add_columns(spark: SparkSession, database: str, table: str, columns: dict[str, str]) -> None:
+    """Add the columns (name to type) that a table lacks; old rows read them as null."""
+    version = stored_table(spark, database, table)
+    there = {name.lower() for name in table_columns(spark, database, version)}
+    missing = ", ".join(f"{quote(name)} {kind}" for name, kind in columns.items() if name.lower() not in there)
+    if missing:
+        spark.sql(f"ALTER TABLE {qualified(database, version)} ADD COLUMNS ({missing})")
+    if version != table:
+        _show_version(spark, database, table, version)
 
 
 def read_table(
@@ -167,7 +179,24 @@ def append_table(
     out = df.select(*target)
     if cluster is not None:
         out = rebalance_rows(out, cluster, partition_by)
-    write_partitioned(out, database, table, "append", partition_by)
+    write_partitioned(out, database, stored_table(spark, database, table), "append", partition_by)
+
+
+def rewrite_partitions(kept: DataFrame, database: str, table: str, dates: list, cluster: list[str] | None = None) -> None:
+    """Leave only the rows ``kept``, which come from the table itself, in the given event_date partitions.
+
+    They are copied first. The copy gets its name only when it is complete and loses it only when
+    the partitions are; a call after a failure at any point goes on from the complete copy.
+    """
+    spark = kept.sparkSession
+    copy = f"{table}__kept"
+    if not table_exists(spark, database, copy):
+        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, f'{copy}__unfinished')}")
+        days = kept.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates]))
+        write_partitioned(days, database, f"{copy}__unfinished", "overwrite", partition_by=None)
+        spark.sql(f"ALTER TABLE {qualified(database, f'{copy}__unfinished')} RENAME TO {qualified(database, copy)}")
+    overwrite_partitions(read_table(spark, database, copy), database, table, dates, cluster)
+    spark.sql(f"DROP TABLE {qualified(database, copy)}")
 
 
 def overwrite_partitions(
@@ -180,6 +209,7 @@ def overwrite_partitions(
     """
     spark = df.sparkSession
     target = table_columns(spark, database, table)
+    table = stored_table(spark, database, table)
     days = sorted({dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates})
     rows = df.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in days])).select(*target)
     present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}

@@ -1,6 +1,8 @@
 """Stored tables: swaps, appends by name, partition rewrites and the daily refresh."""
 
 import datetime as dt
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,7 +28,67 @@ def test_replace_then_read_back(spark, small):
     again = B.build_source_table(spark, jobs.raw_path(small), "20260112", "20260401", layout)
     assert again.columns == SOURCE_COLUMNS
     assert again.count() == jobs.all_source(spark, small).count() > n_first
-    assert not spark.catalog.tableExists("t_replace.events_source__staging")
+    B.build_source_table(spark, jobs.raw_path(small), "20260112", "20260401", layout)
+    tables = {t.name for t in spark.catalog.listTables("t_replace")}
+    assert tables == {"events_source", "events_source__v2", "events_source__v3"}
+
+
+def test_a_reader_always_finds_a_complete_table(spark):
+    def rows(value):
+        return spark.range(0, 400, 1, 4).select(F.lit(value).alias("value"), F.expr("date'2026-01-01' + cast(id % 3 as int)").alias("event_date"))
+
+    TB.replace_table(rows(0), "t_polled", "polled")
+    seen, done = [], threading.Event()
+
+    def poll():
+        while not done.is_set():
+            counts = TB.read_table(spark, "t_polled", "polled").groupBy("value").count().collect()
+            seen.append([(r["value"], r["count"]) for r in counts])
+
+    with ThreadPoolExecutor(1) as pool:
+        reader = pool.submit(poll)
+        for value in range(1, 5):
+            TB.replace_table(rows(value), "t_polled", "polled")
+        done.set()
+        reader.result()
+    assert len(seen) > 4 and all(len(found) == 1 and found[0][1] == 400 for found in seen)
+    assert [found[0][0] for found in seen] == sorted(found[0][0] for found in seen)
+
+
+def test_a_failed_build_keeps_the_old_table(spark):
+    TB.replace_table(spark.range(5), "t_failed", "kept", partition_by=None)
+    with pytest.raises(Exception, match="made to fail"):
+        TB.replace_table(spark.range(5).where(F.raise_error(F.lit("made to fail")).isNull()), "t_failed", "kept", partition_by=None)
+    assert TB.read_table(spark, "t_failed", "kept").count() == 5
+    TB.replace_table(spark.range(7), "t_failed", "kept", partition_by=None)
+    assert TB.read_table(spark, "t_failed", "kept").count() == 7
+
+
+def test_one_frequent_key_is_spread_over_tasks(spark):
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, "false")
+    rows = spark.range(20_000).select("id", F.lit("same").alias("name"), F.expr("date'2026-01-01'").alias("event_date"))
+    sizes = TB.cluster_rows(rows, ["name"]).groupBy(F.spark_partition_id()).count().collect()
+    spark.conf.unset(merging)
+    assert len(sizes) > 4 and max(r["count"] for r in sizes) < 10_000
+
+
+def test_a_rewrite_goes_on_from_its_complete_copy(spark, monkeypatch):
+    day = dt.date(2026, 1, 1)
+    rows = spark.range(10).select("id", F.lit(day).alias("event_date"))
+    TB.replace_table(rows, "t_restart", "part")
+    overwrite = TB.overwrite_partitions
+
+    def lose_rows(kept, database, table, dates, cluster=None):
+        overwrite(kept.where("id < 0"), database, table, dates, cluster)
+        raise RuntimeError("stopped after the old rows were deleted")
+
+    monkeypatch.setattr(TB, "overwrite_partitions", lose_rows)
+    with pytest.raises(RuntimeError):
+        TB.rewrite_partitions(TB.read_table(spark, "t_restart", "part").where("id > 3"), "t_restart", "part", [day])
+    monkeypatch.undo()
+    TB.rewrite_partitions(TB.read_table(spark, "t_restart", "part").where("id > 3"), "t_restart", "part", [day])
+    assert sorted(r.id for r in TB.read_table(spark, "t_restart", "part").collect()) == [4, 5, 6, 7, 8, 9]
 
 
 def test_all_shards_are_read_whatever_their_day(spark, tmp_path):

@@ -26,12 +26,14 @@ from flatfold.functions import dates as D
 from flatfold.functions import params as P
 from flatfold.operators import incremental as INC
 from flatfold.operators import inference as INF
+from flatfold.operators import journeys as J
 from flatfold.operators import names as N
 from flatfold.operators import projection as PR
 from flatfold.operators import reports as R
 from flatfold.plans import build as B
 from flatfold.plans import evolve as EV
 from flatfold.plans import refresh as RF
+from flatfold.plans import repair as RP
 from flatfold.sources import shards as SH
 from flatfold.sources import tables as TB
 
@@ -428,3 +430,48 @@ def append_table(spark: SparkSession, folder: str) -> DataFrame:
     extra = PR.project_source(SH.scan_shard(spark, raw_path(folder), FIRST_LOAD_END))
     TB.append_table(extra.select(*reversed(extra.columns)), layout.database, layout.source, cluster=config.SOURCE_CLUSTER)
     return B.read_source(spark, layout)
+
+
+# ---- players ------------------------------------------------------------------------------
+
+
+def retention_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return J.retention_cohorts(user_fact_rows(spark, folder))
+
+
+def screen_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return J.screen_transitions(all_source(spark, folder))
+
+
+def level_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return J.level_progress(all_source(spark, folder))
+
+
+# ---- repairs ------------------------------------------------------------------------------
+
+
+def _replayed(spark: SparkSession, folder: str, job: str) -> tuple[B.Layout, object]:
+    """Tables after the scheduled refreshes, and the clock of the last one."""
+    layout, _ = load_tables(spark, folder, job, REPLAY_LOAD_END, REPLAY_SAMPLE_DAY)
+    rules = name_rules(spark, folder)
+    clocks = RF.replay_daily_refreshes(spark, raw_path(folder), layout, schedule(spark, folder), rules, OPTIONS, LOOKBACK_DAYS)
+    return layout, clocks[-1]
+
+
+def late_row_loss(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows that the scheduled refreshes left out, per table and day."""
+    layout, as_of = _replayed(spark, folder, "late_row_loss")
+    return RP.late_row_loss(spark, raw_path(folder), layout, as_of)
+
+
+def backfill_missed_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Tables after the scheduled refreshes, completed by what these left out."""
+    layout, as_of = _replayed(spark, folder, "backfill_missed_runs")
+    return RP.backfill_missed_runs(spark, raw_path(folder), layout, as_of, name_rules(spark, folder), OPTIONS)
+
+
+def erase_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the users who removed the app from all tables of a full load."""
+    layout, _ = load_tables(spark, folder, "erase_users", end=None)
+    removed = B.read_source(spark, layout).where("event_name = 'app_remove'").select("user_pseudo_id")
+    return RP.erase_users(spark, layout, removed)

@@ -50,6 +50,7 @@ from flatfold.sources.tables import (
     overwrite_partitions,
     read_table,
     replace_table,
+    quote,
     rewrite_partitions,
     stored_table,
     table_exists,
@@ -124,6 +125,7 @@ class RunLog:
         """Begin a run of this clock, or go on with one that stopped."""
         self.as_of_us = _micros(as_of)
         self.attempt = 0
+        self.versions: dict[str, str] = {}
         for as_of_us, attempt in sorted(self._open_runs(), reverse=True):
             if as_of_us != self.as_of_us:
                 self._take_back(as_of_us, attempt)
@@ -133,6 +135,12 @@ class RunLog:
             if (self.as_of_us, self.attempt) not in self._open_runs():
                 self.attempt += 1
 
+    def _stored_in(self, table: str) -> str:
+        """The version of a table, looked up once in a run, since only other jobs replace tables."""
+        if table not in self.versions:
+            self.versions[table] = stored_table(self.spark, self.layout.database, table)
+        return self.versions[table]
+
     def _open_runs(self) -> set[tuple[int, int]]:
         runs = {(r["as_of_us"], r["attempt"]) for r in self.entries if r["as_of_us"] is not None}
         return runs - {(r["as_of_us"], r["attempt"]) for r in self.entries if r["table_name"] == RUN_DONE}
@@ -167,7 +175,7 @@ class RunLog:
         last = next((r for r in reversed(self.entries) if r["table_name"] == table and r["status"] != "started"), None)
         if last is None or last["status"] == "changed":
             return None
-        return last if last["stored_in"] == stored_table(self.spark, self.layout.database, table) else None
+        return last if last["stored_in"] == self._stored_in(table) else None
 
     def in_step(self, table: str) -> bool:
         """Whether the table has all rows that the source held before this run's append to it."""
@@ -183,7 +191,7 @@ class RunLog:
     def note(self, table: str, status: str, mark_before, rows=None, mark_after=None, dates=(), of_run: bool = True) -> None:
         """Add an entry that is stored with the next ``write``."""
         seq = max(self.entries[-1]["seq"] + 1 if self.entries else 0, time.time_ns() // 1000)
-        stored_in = None if table == RUN_DONE else stored_table(self.spark, self.layout.database, table)
+        stored_in = None if table == RUN_DONE else self._stored_in(table)
         run = (self.as_of_us, self.attempt) if of_run and status != "changed" else (None, None)
         values = (seq, *run, table, stored_in, status, mark_before, rows, mark_after, sorted(dates))
         self.pending.append(Row(**dict(zip(LOG_SCHEMA.names, values))))
@@ -494,28 +502,30 @@ def table_states(spark: SparkSession, layout: Layout) -> DataFrame:
     return out
 
 
+def missing_copies(due: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each distinct row of ``due`` as often as it occurs there beyond its copies in ``stored``.
+
+    Rows compare on all columns of ``due``, nulls and NaN as equal. Both sides are tagged and
+    grouped once, partially aggregated before the shuffle.
+    """
+    columns = [quote(c) for c in due.columns]
+    tagged = due.withColumn("_copies", F.lit(1)).unionByName(stored.withColumn("_copies", F.lit(-1)))
+    needed = tagged.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies > 0")
+    return needed.select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+
+
 def recover_late_rows(
     spark: SparkSession, raw_path: str, layout: Layout, as_of, lookback_days: int = 2
 ) -> DataFrame:
     """Append the window's rows that the table lacks, copy for copy; returns the appended rows.
 
-    Window rows and stored rows of the same dates are tagged and grouped on all 17
-    columns; each distinct row gets (copies in window - copies stored) new copies, never
-    fewer than zero. The grouping is partially aggregated before its one shuffle.
+    Each distinct row gets (copies in window - copies stored) new copies, never fewer than zero.
     """
     window = project_source(scan_recent_shards(spark, raw_path, as_of, lookback_days))
     window = before_day_cutoff(window, as_of).select(*SOURCE_COLUMNS)
     dates = [r[0] for r in window.select(PARTITION_COLUMN).distinct().collect()]
     stored = read_source(spark, layout).where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates]))
-    tagged = window.withColumn("_w", F.lit(1)).unionByName(stored.withColumn("_w", F.lit(-1)))
-    need = (
-        tagged.groupBy(*SOURCE_COLUMNS)
-        .agg(F.sum("_w").alias("_need"))
-        .where(F.col("_need") > 0)
-    )
-    missing = need.select(
-        *SOURCE_COLUMNS, F.explode(F.array_repeat(F.lit(1), F.col("_need").cast("int"))).alias("_copy")
-    ).drop("_copy")
+    missing = missing_copies(window, stored)
     staging = f"{layout.source}__recovered"
     replace_table(missing, layout.database, staging)
     recovered = read_table(spark, layout.database, staging, SOURCE_COLUMNS)

@@ -15,6 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,8 +28,20 @@ from flatfold.config import PARTITION_COLUMN
 
 log = logging.getLogger(__name__)
 
-#: The view property that names the table with the rows.
-STORED_IN = "flatfold.stored_in"
+#: The property of a copy that names the partitions it is to replace.
+REWRITES = "flatfold.rewrites"
+
+
+@dataclass
+class _Overwrites:
+    """Overwriting inserts that run now, and the session's mode before them."""
+
+    lock: threading.Lock = field(default_factory=threading.Lock)
+    running: int = 0
+    before: str = ""
+
+
+_OVERWRITES = _Overwrites()
 
 
 def quote(name: str) -> str:
@@ -104,17 +120,19 @@ def replace_table(
 
 
 def _show_version(spark: SparkSession, database: str, table: str, version: str) -> None:
-    """Let the table's name stand for a version, with the columns that this has now."""
-    spark.sql(
-        f"CREATE OR REPLACE VIEW {qualified(database, table)} TBLPROPERTIES ('{STORED_IN}' = '{version}') "
-        f"AS SELECT * FROM {qualified(database, version)}"
-    )
+    """Let the table's name stand for a version, with the columns that this has now.
+
+    An existing view is altered, since Spark would drop a replaced one first.
+    """
+    statement = "ALTER" if table_exists(spark, database, table) else "CREATE"
+    spark.sql(f"{statement} VIEW {qualified(database, table)} AS SELECT * FROM {qualified(database, version)}")
 
 
 def stored_table(spark: SparkSession, database: str, table: str) -> str:
     """The name of the table that holds the rows: the current version, or the table itself if it has none."""
-    properties = spark.sql(f"SHOW TBLPROPERTIES {qualified(database, table)}").collect()
-    return next((r["value"] for r in properties if r["key"] == STORED_IN), table)
+    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified(database, table)}").collect()
+    query = next((r["data_type"] for r in details if r["col_name"] == "View Text"), None)
+    return table if query is None else query.rsplit(".`", 1)[1][:-1].replace("``", "`")
 
 
 def drop_earlier_version(spark: SparkSession, database: str, table: str) -> None:
@@ -186,17 +204,57 @@ def rewrite_partitions(kept: DataFrame, database: str, table: str, dates: list,
     """Leave only the rows ``kept``, which come from the table itself, in the given event_date partitions.
 
     They are copied first. The copy gets its name only when it is complete and loses it only when
-    the partitions are; a call after a failure at any point goes on from the complete copy.
+    the partitions are, so the next call after a failure first goes on from a complete copy.
     """
-    spark = kept.sparkSession
+    finish_rewrite(spark := kept.sparkSession, database, table, cluster)
+    unfinished = f"{table}__kept__unfinished"
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, unfinished)}")
+    days = kept.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates]))
+    write_partitioned(days, database, unfinished, "overwrite", partition_by=None)
+    texts = ",".join(str(d) for d in dates)
+    spark.sql(f"ALTER TABLE {qualified(database, unfinished)} SET TBLPROPERTIES ('{REWRITES}' = '{texts}')")
+    spark.sql(f"ALTER TABLE {qualified(database, unfinished)} RENAME TO {qualified(database, f'{table}__kept')}")
+    finish_rewrite(spark, database, table, cluster)
+
+
+def finish_rewrite(spark: SparkSession, database: str, table: str, cluster: list[str] | None = None) -> None:
+    """Put the rows of a complete copy, if there is one, in place of the partitions that it was made for."""
     copy = f"{table}__kept"
-    if not table_exists(spark, database, copy):
-        spark.sql(f"DROP TABLE IF EXISTS {qualified(database, f'{copy}__unfinished')}")
-        days = kept.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates]))
-        write_partitioned(days, database, f"{copy}__unfinished", "overwrite", partition_by=None)
-        spark.sql(f"ALTER TABLE {qualified(database, f'{copy}__unfinished')} RENAME TO {qualified(database, copy)}")
-    overwrite_partitions(read_table(spark, database, copy), database, table, dates, cluster)
-    spark.sql(f"DROP TABLE {qualified(database, copy)}")
+    if table_exists(spark, database, copy):
+        properties = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {qualified(database, copy)}").collect()}
+        overwrite_partitions(read_table(spark, database, copy), database, table, properties[REWRITES].split(","), cluster)
+        spark.sql(f"DROP TABLE {qualified(database, copy)}")
+
+
+def drop_table(spark: SparkSession, database: str, table: str) -> None:
+    """Delete a table that ``replace_table`` made, with all its versions."""
+    drop_earlier_version(spark, database, table)
+    version = stored_table(spark, database, table)
+    if version != table:
+        spark.sql(f"DROP VIEW {qualified(database, table)}")
+    spark.sql(f"DROP TABLE {qualified(database, version)}")
+
+
+@contextmanager
+def _only_written_partitions(spark: SparkSession) -> Iterator[None]:
+    """Let overwriting inserts replace only the partitions that they write.
+
+    The mode belongs to the session, so it is set by the first of several concurrent writes and
+    restored by the last; restored any earlier, the others would empty their whole tables.
+    """
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    with _OVERWRITES.lock:
+        if not _OVERWRITES.running:
+            _OVERWRITES.before = spark.conf.get(mode)
+            spark.conf.set(mode, "dynamic")
+        _OVERWRITES.running += 1
+    try:
+        yield
+    finally:
+        with _OVERWRITES.lock:
+            _OVERWRITES.running -= 1
+            if not _OVERWRITES.running:
+                spark.conf.set(mode, _OVERWRITES.before)
 
 
 def overwrite_partitions(
@@ -215,13 +273,8 @@ def overwrite_partitions(
     present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
     if present:
         out = rebalance_rows(rows, cluster) if cluster is not None else rows
-        mode = "spark.sql.sources.partitionOverwriteMode"
-        before = spark.conf.get(mode)
-        spark.conf.set(mode, "dynamic")
-        try:
+        with _only_written_partitions(spark):
             out.write.insertInto(qualified(database, table), overwrite=True)
-        finally:
-            spark.conf.set(mode, before)
     for day in days:
         if day not in present:
             spark.sql(

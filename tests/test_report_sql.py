@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from flatfold.operators import reports
+from flatfold.operators import journeys, reports
 from flatfold.plans import jobs
 
 CASES = {
@@ -17,6 +17,8 @@ CASES = {
     "session_summary": reports.SESSION_SUMMARY_SQL,
     "latest_user_profile": reports.LATEST_USER_PROFILE_SQL,
     "param_type_audit": reports.PARAM_TYPE_AUDIT_SQL,
+    "retention_cohorts": journeys.RETENTION_COHORTS_SQL,
+    "screen_transitions": journeys.SCREEN_TRANSITIONS_SQL,
 }
 
 

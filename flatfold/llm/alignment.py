@@ -58,6 +58,17 @@ class Pieces:
         return self.bytes[ranges(self.starts[ids], self.lengths[ids])]
 
 
+def few_links(batches: Iterator[pa.RecordBatch], most: int = 1 << 18) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose last column, of lists, holds about ``most`` values; a longer list stays whole."""
+    for batch in batches:
+        ends = np.cumsum(batch.column(batch.num_columns - 1).value_lengths().fill_null(0).to_numpy())
+        first = 0
+        while first < batch.num_rows:
+            last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + most, side="right")))
+            yield batch.slice(first, last - first)
+            first = last
+
+
 @lru_cache(maxsize=2)
 def pieces(folder: str | None = None) -> Pieces:
     """The model, loaded once in each Python process."""
@@ -171,7 +182,7 @@ def count_links(linked: DataFrame, tokenizer_folder: str | None = None) -> DataF
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = pieces(tokenizer_folder).size
-        for batch in batches:
+        for batch in few_links(batches):
             link, n = np.unique(batch.column(0).flatten().to_numpy(), return_counts=True)
             yield pa.record_batch([pa.array(link), pa.array(link % size), pa.array(n)], names=["link", "b", "n"])
 
@@ -199,7 +210,7 @@ def rate_links(aligned: DataFrame, tokenizer_folder: str | None = None) -> DataF
         return place, frequent.value[0][place] == links if len(frequent.value[0]) else np.zeros(len(links), bool)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_links(batches):
             lists = batch.column(1)
             owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
             place, there = known(lists.flatten().to_numpy())
@@ -212,7 +223,7 @@ def rate_links(aligned: DataFrame, tokenizer_folder: str | None = None) -> DataF
             yield pa.record_batch([batch.column(0), *found], names=["row", "n_best", "count_sum"])
 
     def pick_others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in few_links(batches):
             lists = batch.column(1)
             owner = np.repeat(batch.column(0).to_numpy(), lists.value_lengths().to_numpy())
             links = lists.flatten().to_numpy()

@@ -37,7 +37,7 @@ WORDS = 3
 #: Similarity of linked documents, in percent.
 PERCENT = 90
 #: How often groups are compared with a pivot and grouped anew before what is left is compared in pairs.
-LEVELS = 2
+LEVELS = 1
 #: Counters for how frequent shingles are; they only order shingles, so sharing a counter is harmless.
 COUNTERS = 1 << 18
 
@@ -182,7 +182,7 @@ def _sets_of(docs: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _repeated(postings: DataFrame) -> DataFrame:
-    """The rows of ``postings`` (key, node, n) whose key occurs again, and the outermost rows of each task.
+    """The rows of ``postings`` (key, node) whose key occurs again, and the outermost rows of each task.
 
     All rows are sorted once by key and node. Ranges split a frequent key over several tasks.
     """
@@ -200,7 +200,7 @@ def _repeated(postings: DataFrame) -> DataFrame:
             yield last
 
     ordered = postings.repartitionByRange("key", "node").sortWithinPartitions("key", "node")
-    return ordered.mapInArrow(keep, "key long, node long, n long")
+    return ordered.mapInArrow(keep, "key long, node long")
 
 
 def _frequencies(texts: DataFrame, length: int) -> np.ndarray:
@@ -279,7 +279,14 @@ def _open_groups(compared: DataFrame, around: DataFrame) -> DataFrame:
     """
     placed = compared.join(around, "node", "left").withColumn("component", F.coalesce("found", "node"))
     several = placed.groupBy("pivot").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least <> most")
-    keyed = placed.join(several, "pivot", "left_semi").select("node", "apart", "most", "component", F.posexplode("keys").alias("place", "key"))
+    places = placed.join(several, "pivot", "left_semi").select("node", "pivot", "apart", "most", "component", "keys")
+    # Most differences occur once. Only the others, few, get their further columns.
+    repeated = _repeated(places.select(F.explode("keys").alias("key"), "node"))
+    of_node = repeated.groupBy("node").agg(F.collect_set("key").alias("shared"))
+    found = places.join(of_node, "node").withColumn("shared", F.array_intersect("keys", "shared"))
+    keyed = stored(found.select("node", "apart", "most", "component", "keys", F.explode("shared").alias("key")).select(
+        "key", "node", "apart", "most", "component", (F.array_position("keys", F.col("key")) - 1).alias("place")
+    ), "shared-differences")
     shared = keyed.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.max(F.expr(_FIRST)).alias("any_first"))
     return keyed.join(shared.where("least <> most and any_first"), "key", "left_semi")
 
@@ -338,18 +345,24 @@ def _linked(docs: DataFrame, length: int, percent: int) -> DataFrame:
         return stored(_components_of(docs, length, percent), "linked-documents", stays=True)
 
 
-def _components_of(docs: DataFrame, length: int, percent: int) -> DataFrame:
-    sets = stored(_sets_of(docs, length, percent), "shingle-sets")
-    digest = ["n", "low", "high"]
+def _shared_signatures(sets: DataFrame, digest: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The different sets (n, low, high, node), and (key, node, members) for signatures that several of them have."""
     classes = sets.where("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("node")).where("node is not null")
-    classes = stored(classes, "equal-sets")
-
+    classes = stored(classes, "equal-sets", stays=True)
     copies = stored(sets.select("doc_id", *digest).join(classes, digest).where("doc_id <> node").select("doc_id", *digest), "equal-copies")
     first_of_class = sets.where("doc_id is not null").join(copies, ["doc_id", *digest], "left_anti")
-    postings = first_of_class.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("node"), "n")
+    postings = first_of_class.select(F.explode("signatures").alias("key"), F.col("doc_id").alias("node"))
     repeated = stored(_repeated(postings), "repeated-signatures")
     buckets = repeated.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    shared = stored(repeated.join(buckets, "key"), "shared-signatures")
+    return classes, stored(repeated.join(buckets, "key"), "shared-signatures", stays=True)
+
+
+def _components_of(docs: DataFrame, length: int, percent: int) -> DataFrame:
+    digest = ["n", "low", "high"]
+    with passing_tables(docs.sparkSession):
+        signed = stored(_sets_of(docs, length, percent), "shingle-sets")
+        sets = stored(signed.drop("signatures"), "set-digests", stays=True)
+        classes, shared = _shared_signatures(signed, digest)
     centrality = shared.groupBy("node").agg(F.sum("members").alias("met"))
     texts = stored(docs.join(centrality, F.col("doc_id") == F.col("node"), "left_semi").withColumnRenamed("doc_id", "node"), "candidate-texts")
     frequency = docs.sparkSession.sparkContext.broadcast(_frequencies(texts, length))

@@ -17,14 +17,15 @@ def shared_folder(spark: SparkSession) -> str:
     return root or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_intermediate")
 
 
-_PASSING: ContextVar[list[str] | None] = ContextVar("tables to delete", default=None)
+#: The tables to delete at the end of each open block, the innermost block last.
+_PASSING: ContextVar[tuple[list[str], ...]] = ContextVar("tables to delete", default=())
 
 
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Deletes the tables that ``stored`` writes inside the block when it ends, except those marked to stay."""
+    """Deletes the tables that ``stored`` writes inside the block when it ends; those marked to stay end with the block around it."""
     outer, own = _PASSING.get(), []
-    _PASSING.set(own)
+    _PASSING.set((*outer, own))
     try:
         yield
     finally:
@@ -42,7 +43,8 @@ def stored(rows: DataFrame, name: str, stays: bool = False) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    if _PASSING.get() is not None and not stays:
-        _PASSING.get().append(path)
+    blocks = _PASSING.get()[:-1] if stays else _PASSING.get()
+    if blocks:
+        blocks[-1].append(path)
     rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatfold.config import NameRules
@@ -37,14 +37,9 @@ def distinct_events(shard: DataFrame) -> DataFrame:
     return shard.select("event_name").where(F.col("event_name").isNotNull()).distinct().orderBy("event_name")
 
 
-def first_param_sample(entries: DataFrame) -> DataFrame:
-    """The earliest entry per (event_name, key).
-
-    Ties on the timestamp go to the smallest string, then integer, then double slot, nulls
-    last, so the result never depends on input order. ``min`` over an ordering struct is
-    combined map-side, so a hot event or key never gathers its rows in one task.
-    """
-    order = F.struct(
+def sample_order() -> Column:
+    """An entry's place among those of its key: by time, then by its slots, nulls last."""
+    return F.struct(
         F.col("event_timestamp").alias("ts"),
         F.col("string_value").isNull().alias("s_null"),
         F.col("string_value").alias("s"),
@@ -53,10 +48,19 @@ def first_param_sample(entries: DataFrame) -> DataFrame:
         F.col("double_value").isNull().alias("d_null"),
         F.col("double_value").alias("d"),
     )
+
+
+def first_param_sample(entries: DataFrame) -> DataFrame:
+    """The earliest entry per (event_name, key).
+
+    Ties on the timestamp go to the smallest string, then integer, then double slot, nulls
+    last, so the result never depends on input order. ``min`` over an ordering struct is
+    combined map-side, so a hot event or key never gathers its rows in one task.
+    """
     best = (
         entries.where(F.col("event_name").isNotNull() & F.col("key").isNotNull())
         .groupBy("event_name", "key")
-        .agg(F.min(order).alias("m"))
+        .agg(F.min(sample_order()).alias("m"))
     )
     return best.select(
         "event_name",

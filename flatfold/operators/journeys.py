@@ -1,6 +1,6 @@
-"""What players do over time: who comes back, which screen follows which, and which levels stop them.
+"""What players do over time: who comes back, which screen follows which, which levels stop them, and what they earn.
 
-All three first reduce the events to one row per user, session or level and user, which Spark
+All first reduce the events to one row per user, session or level and user, which Spark
 combines before the shuffle. So neither a user who logs a tenth of all rows nor a session that
 never ends gathers its events in one task.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from flatfold.functions.params import param_cast_int, param_int, param_string
+from flatfold.functions.params import param_cast_int, param_double, param_int, param_string
 
 #: Screen views of a session are ordered within spans of this length, then span by span.
 SPAN_US = 3_600_000_000
@@ -49,6 +49,30 @@ SELECT from_screen, to_screen, CAST(count(*) AS BIGINT) AS n_transitions,
 FROM steps WHERE to_screen IS NOT NULL GROUP BY 1, 2
 """
 
+CHANNEL_VALUE_SQL = """
+WITH events AS (
+  SELECT DISTINCT * EXCLUDE (shard_suffix) FROM intraday_events WHERE user_pseudo_id IS NOT NULL
+), amounts AS (
+  SELECT user_pseudo_id, event_timestamp, event_name, traffic_source.source AS source, traffic_source.medium AS medium,
+         CASE WHEN event_name = 'in_app_purchase' THEN event_value_in_usd END AS purchase,
+         CASE WHEN event_name = 'ad_impression'
+               AND list_filter(event_params, lambda p: p.key = 'currency')[1].value.string_value = 'USD'
+              THEN list_filter(event_params, lambda p: p.key = 'value')[1].value.double_value END AS ad
+  FROM events
+), users AS (
+  SELECT user_pseudo_id, bool_or(coalesce(event_name = 'in_app_purchase', false)) AS buyer,
+         coalesce(sum(purchase) FILTER (NOT isnan(purchase)), 0) AS purchase,
+         coalesce(sum(ad) FILTER (NOT isnan(ad)), 0) AS ad
+  FROM amounts GROUP BY 1
+), channels AS (
+  SELECT user_pseudo_id, source, medium FROM amounts WHERE source IS NOT NULL OR medium IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY user_pseudo_id ORDER BY event_timestamp, source NULLS LAST, medium NULLS LAST) = 1
+)
+SELECT source, medium, count(*) AS n_users, count(*) FILTER (buyer) AS n_buyers, sum(purchase) AS purchase_usd,
+       sum(ad) AS ad_usd, (sum(purchase) + sum(ad)) / count(*) AS usd_per_user
+FROM users LEFT JOIN channels USING (user_pseudo_id) GROUP BY 1, 2
+"""
+
 
 def retention_cohorts(user_fact: DataFrame, install_event: str = "first_open") -> DataFrame:
     """For the users who installed on each day, how many were active again on each later day.
@@ -115,3 +139,35 @@ def level_progress(source: DataFrame) -> DataFrame:
         F.count("user_pseudo_id").alias("n_players"),
         F.count(won).alias("n_winners"),
     ).withColumn("win_rate", F.try_divide("n_wins", "n_ends"))
+
+
+def channel_value(events: DataFrame) -> DataFrame:
+    """Per acquisition channel: its users and buyers, and what they earned in purchases and in ads paid in USD.
+
+    ``events`` are raw rows, each event once. A user's channel is the first one logged, ties to the
+    smallest source, then medium; users without any share a channel of nulls. Missing amounts and NaN
+    add nothing.
+    """
+    source, medium = F.col("traffic_source.source"), F.col("traffic_source.medium")
+    channel = F.struct(
+        "event_timestamp", source.isNull().alias("a"), source.alias("source"), medium.isNull().alias("b"), medium.alias("medium")
+    )
+    buys, sees_ad = F.col("event_name") == "in_app_purchase", F.col("event_name") == "ad_impression"
+    in_usd = param_string("currency", on_duplicate="first") == "USD"
+
+    def total(amount):
+        return F.coalesce(F.sum(F.when(~F.isnan(amount), amount)), F.lit(0.0))
+
+    users = events.where("user_pseudo_id is not null").groupBy("user_pseudo_id").agg(
+        F.min(F.when(source.isNotNull() | medium.isNotNull(), channel)).alias("channel"),
+        F.coalesce(F.max(buys), F.lit(False)).alias("buyer"),
+        total(F.when(buys, F.col("event_value_in_usd"))).alias("purchase"),
+        total(F.when(sees_ad & in_usd, param_double("value", on_duplicate="first"))).alias("ad"),
+    )
+    return users.groupBy(F.col("channel.source").alias("source"), F.col("channel.medium").alias("medium")).agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.count_if("buyer").alias("n_buyers"),
+        F.sum("purchase").alias("purchase_usd"),
+        F.sum("ad").alias("ad_usd"),
+        ((F.sum("purchase") + F.sum("ad")) / F.count(F.lit(1))).alias("usd_per_user"),
+    )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from flatfold.config import COMMON_COLUMNS, NameRules
 
@@ -99,6 +100,28 @@ def validate_spec_names(
     ).distinct()
 
 
+def has_name_problem(
+    rules: NameRules, specs: str, source_table: str = "events_source", user_fact_table: str = "user_fact"
+) -> Column:
+    """True for a pair that ``validate_spec_names`` would report, in a table of many specs told apart by a column.
+
+    Equal names are found by windows over one spec's events or one event's keys.
+    """
+    event, key = F.lower("event_name"), F.lower("key")
+    same_table = Window.partitionBy(specs, event)
+    same_column = Window.partitionBy(specs, "event_name", key)
+    problem = (
+        ~F.col("event_name").rlike(_VALID_NAME)
+        | event.isin(source_table.lower(), user_fact_table.lower())
+        | (F.min("event_name").over(same_table) != F.max("event_name").over(same_table))
+        | (F.min("key").over(same_column) != F.max("key").over(same_column))
+        | key.isin([c.lower() for c in COMMON_COLUMNS])
+    )
+    for name, columns in rules.extra_columns.items():
+        problem |= (F.col("event_name") == name) & key.isin([c.lower() for c in columns])
+    return problem
+
+
 def check_spec_names(spec: DataFrame, rules: NameRules, source_table: str, user_fact_table: str) -> None:
     """Raise before any write when the spec would produce colliding or invalid names."""
     problems = validate_spec_names(spec, rules, source_table, user_fact_table)

@@ -28,7 +28,7 @@ from flatfold.config import (
 from flatfold.operators.inference import infer_event_schemas
 from flatfold.operators.names import check_spec_names
 from flatfold.operators.projection import event_table_columns, flatten_event, project_source, project_user_fact
-from flatfold.sources.shards import scan_shard, scan_shard_range
+from flatfold.sources.shards import each_event_once, scan_shard, scan_shard_range
 from flatfold.sources.tables import ensure_database, qualified, read_table, replace_table, stored_table, table_exists
 
 
@@ -62,11 +62,15 @@ def read_user_fact(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def build_source_table(
-    spark: SparkSession, raw_path: str, start: str | None, end: str | None, layout: Layout
+    spark: SparkSession, raw_path: str, start: str | None, end: str | None, layout: Layout, keep_repeats: bool = True
 ) -> DataFrame:
-    """Backfill the source table from shards with start <= suffix < end, None for no bound; returns it as read back."""
+    """Backfill the source table from shards with start <= suffix < end, None for no bound; returns it as read back.
+
+    Without ``keep_repeats``, an event that was exported several times gives one row.
+    """
     ensure_database(spark, layout.database)
-    rows = project_source(scan_shard_range(spark, raw_path, start, end))
+    raw = scan_shard_range(spark, raw_path, start, end)
+    rows = project_source(raw if keep_repeats else each_event_once(raw))
     replace_table(rows, layout.database, layout.source, cluster=SOURCE_CLUSTER)
     return read_source(spark, layout)
 

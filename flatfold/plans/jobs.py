@@ -30,6 +30,8 @@ from flatfold.operators import journeys as J
 from flatfold.operators import names as N
 from flatfold.operators import projection as PR
 from flatfold.operators import reports as R
+from flatfold.operators import sampling as SA
+from flatfold.operators import timelines as TL
 from flatfold.plans import build as B
 from flatfold.plans import evolve as EV
 from flatfold.plans import refresh as RF
@@ -323,6 +325,11 @@ def build_source_table(spark: SparkSession, folder: str) -> DataFrame:
     return B.build_source_table(spark, raw_path(folder), HISTORY_START, BACKFILL_END, layout)
 
 
+def build_deduplicated_source(spark: SparkSession, folder: str) -> DataFrame:
+    layout = layout_for("build_deduplicated_source", folder)
+    return B.build_source_table(spark, raw_path(folder), None, None, layout, keep_repeats=False)
+
+
 def write_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     layout = stored_source(spark, folder, "write_partitioned")
     return B.partition_counts(spark, layout.database, layout.source)
@@ -447,6 +454,37 @@ def level_progress(spark: SparkSession, folder: str) -> DataFrame:
     return J.level_progress(all_source(spark, folder))
 
 
+def channel_value(spark: SparkSession, folder: str) -> DataFrame:
+    return J.channel_value(SH.each_event_once(raw_rows(spark, folder)))
+
+
+def crash_context(spark: SparkSession, folder: str) -> DataFrame:
+    return TL.crash_context(all_source(spark, folder))
+
+
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    return TL.user_profile_history(user_fact_rows(spark, folder))
+
+
+# ---- sample days --------------------------------------------------------------------------
+
+
+def _history_summary(spark: SparkSession, folder: str, job: str) -> DataFrame:
+    """The stored summary of all parameters, read several times by the comparisons of sample days."""
+    layout = layout_for(job, folder)
+    summary = SA.summarise_history(raw_rows(spark, folder), name_rules(spark, folder))
+    TB.replace_table(summary, layout.database, "param_history", partition_by=None)
+    return TB.read_table(spark, layout.database, "param_history")
+
+
+def rank_sample_days(spark: SparkSession, folder: str) -> DataFrame:
+    return SA.rank_sample_days(_history_summary(spark, folder, "rank_sample_days"), name_rules(spark, folder))
+
+
+def type_audit_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    return SA.type_audit_by_day(_history_summary(spark, folder, "type_audit_by_day"))
+
+
 # ---- repairs ------------------------------------------------------------------------------
 
 

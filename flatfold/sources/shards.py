@@ -46,3 +46,12 @@ def scan_recent_shards(
     """Rows of the shards from lookback_days before as_of's UTC date through that date, inclusive."""
     lo, hi = recent_shard_window(as_of, lookback_days)
     return read_raw(spark, path).where(F.col("shard_suffix").between(F.lit(lo), F.lit(hi)))
+
+
+def each_event_once(raw: DataFrame) -> DataFrame:
+    """The rows without those that repeat another one, in the same shard or another.
+
+    Rows are the same event if every column but the shard is equal, nulls and NaN included. Copies of
+    one event are already dropped before the shuffle, which spreads the rows by all their columns.
+    """
+    return raw.drop("shard_suffix").distinct()

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from flatfold.operators import journeys, reports
+from flatfold.operators import journeys, reports, timelines
 from flatfold.plans import jobs
 
 CASES = {
@@ -19,6 +19,8 @@ CASES = {
     "param_type_audit": reports.PARAM_TYPE_AUDIT_SQL,
     "retention_cohorts": journeys.RETENTION_COHORTS_SQL,
     "screen_transitions": journeys.SCREEN_TRANSITIONS_SQL,
+    "crash_context": timelines.CRASH_CONTEXT_SQL,
+    "user_profile_history": timelines.USER_PROFILE_HISTORY_SQL,
 }
 
 
@@ -38,3 +40,13 @@ def test_report_matches_sql(spark, small, name):
     expected = con.execute(CASES[name]).fetchall()
     got = getattr(jobs, name)(spark, small).collect()
     assert canon(got) == canon(expected)
+
+
+def test_channel_value_matches_sql(spark, small):
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW intraday_events AS SELECT * FROM read_parquet('{os.path.join(small, 'intraday_events.parquet')}')")
+    expected = {r[:2]: r[2:] for r in con.execute(journeys.CHANNEL_VALUE_SQL).fetchall()}
+    found = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.channel_value(spark, small).collect()}
+    assert found.keys() == expected.keys()
+    for channel, values in expected.items():
+        assert found[channel] == pytest.approx(values)

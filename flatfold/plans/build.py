@@ -29,23 +29,47 @@ from flatfold.operators.inference import infer_event_schemas
 from flatfold.operators.names import check_spec_names
 from flatfold.operators.projection import event_table_columns, flatten_event, project_source, project_user_fact
 from flatfold.sources.shards import each_event_once, scan_shard, scan_shard_range
-from flatfold.sources.tables import ensure_database, qualified, read_table, replace_table, stored_table, table_exists
+from flatfold.sources.tables import (
+    ensure_database,
+    qualified,
+    read_table,
+    replace_table,
+    shown_column,
+    stored_table,
+    table_exists,
+)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the tables of one property live."""
+    """Where the tables of one property live, and how their rows are laid out.
+
+    All tables but the small ones are partitioned by ``partition_by``, common columns with
+    ``event_date`` among them, and each kind is sorted on its own keys within a partition.
+    """
 
     database: str
     source: str = "events_source"
     user_fact: str = "user_fact"
     spec: str = "event_spec"
     run_log: str = "refresh_log"
+    partition_by: tuple[str, ...] = (PARTITION_COLUMN,)
+    source_cluster: tuple[str, ...] = tuple(SOURCE_CLUSTER)
+    user_fact_cluster: tuple[str, ...] = tuple(USER_FACT_CLUSTER)
+    event_cluster: tuple[str, ...] = tuple(EVENT_CLUSTER)
 
     @property
     def reserved(self) -> set[str]:
         return {self.source, self.user_fact, self.spec, self.run_log}
 
+    def cluster_of(self, table: str) -> list[str]:
+        """The keys that a table's rows are sorted on."""
+        return list({self.source: self.source_cluster, self.user_fact: self.user_fact_cluster}.get(table, self.event_cluster))
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace the source, user_fact or an event table in this layout."""
+        replace_table(rows, self.database, table, self.cluster_of(table), self.partition_by)
+
 
 @dataclass(frozen=True)
 class FlattenOptions:
@@ -71,7 +95,7 @@ def build_source_table(
     ensure_database(spark, layout.database)
     raw = scan_shard_range(spark, raw_path, start, end)
     rows = project_source(raw if keep_repeats else each_event_once(raw))
-    replace_table(rows, layout.database, layout.source, cluster=SOURCE_CLUSTER)
+    layout.replace(layout.source, rows)
     return read_source(spark, layout)
 
 
@@ -149,7 +173,7 @@ def build_event_tables(
 
     def build_one(item: tuple[str, list[tuple[str, str]]]) -> tuple[str, list[str]]:
         name, keys = item
-        replace_table(event_table_plan(source, name, keys, rules, options), layout.database, name, cluster=EVENT_CLUSTER)
+        layout.replace(name, event_table_plan(source, name, keys, rules, options))
         return name, event_table_columns(keys, rules.extras_for(name))
 
     # Tables are independent, so a few are written at once: small events' tables leave
@@ -162,7 +186,7 @@ def build_event_tables(
 def build_user_fact(spark: SparkSession, layout: Layout, on_duplicate: str = "first") -> DataFrame:
     """user_fact over the whole source: one row per source event, every event name included."""
     rows = project_user_fact(read_source(spark, layout), on_duplicate)
-    replace_table(rows, layout.database, layout.user_fact, cluster=USER_FACT_CLUSTER)
+    layout.replace(layout.user_fact, rows)
     return read_user_fact(spark, layout)
 
 
@@ -236,6 +260,24 @@ def stored_positions(spark: SparkSession, database: str, table: str, day: str, k
     )
 
 
+def row_positions(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
+    """Each row's partition and clustering columns with its 1-based place in the stored order of its partition.
+
+    Places come from the files, as in ``stored_positions``, for all partitions at once.
+    """
+    version = read_table(spark, layout.database, stored_table(spark, layout.database, table))
+    file = F.col("_metadata.file_name")
+    rows = version.select(*map(F.expr, map(shown_column, version.columns)), file.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    by, keys = list(layout.partition_by), layout.cluster_of(table)
+    rows = rows.select(*by, *[k for k in keys if k not in by], "_file", "_row")
+    # One task writes at most a few files of a partition, so a partition has far fewer files than rows.
+    earlier = Window.partitionBy(*by).orderBy(F.length("_file"), "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(*by, "_file").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = files.select(F.struct(*by, "_file").alias("_id"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    placed = rows.join(offsets, F.struct(*by, "_file").eqNullSafe(F.col("_id")))
+    return placed.withColumn("position", F.col("_offset") + F.col("_row") + 1).drop("_id", "_file", "_row", "_offset")
+
+
 def reconcile(spark: SparkSession, layout: Layout) -> DataFrame:
     """Expected and stored row counts of user_fact and every event table.
 

@@ -15,6 +15,7 @@ sampled again on 2026-02-18 to look for drift), and the daily run examined is th
 
 from __future__ import annotations
 
+import dataclasses
 import hashlib
 import os
 
@@ -350,6 +351,15 @@ def build_user_fact(spark: SparkSession, folder: str) -> DataFrame:
     return B.build_user_fact(spark, layout, OPTIONS.on_duplicate)
 
 
+def custom_table_layout(spark: SparkSession, folder: str) -> DataFrame:
+    """user_fact stored for reads of one user's rows on one platform, with each row's place in its partition."""
+    default = layout_for("custom_table_layout", folder)
+    by_user = ("user_pseudo_id", "event_timestamp")
+    layout = dataclasses.replace(default, partition_by=("event_date", "platform"), user_fact_cluster=by_user)
+    layout.replace(layout.user_fact, user_fact_rows(spark, folder))
+    return B.row_positions(spark, layout, layout.user_fact)
+
+
 def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     layout = layout_for("replace_table", folder)
     B.build_source_table(spark, raw_path(folder), HISTORY_START, FIRST_LOAD_END, layout)

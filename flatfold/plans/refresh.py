@@ -31,11 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatfold.config import (
-    EVENT_CLUSTER,
     PARTITION_COLUMN,
-    SOURCE_CLUSTER,
     SOURCE_COLUMNS,
-    USER_FACT_CLUSTER,
     USER_FACT_COLUMNS,
     NameRules,
 )
@@ -332,7 +329,7 @@ class Refresher:
         new = sum(new_rows_by_event(rows).values(), NewRows())
         if new.n:
             run.write(table, "started", mark, dates=new.dates)
-            append_table(rows, self.layout.database, table, cluster=SOURCE_CLUSTER)
+            append_table(rows, self.layout.database, table, cluster=self.layout.cluster_of(table))
         return note_done(run, table, mark, new)
 
     def _new_rows(self, marks: dict[str, int | None]) -> tuple[DataFrame, dict[str, NewRows]]:
@@ -371,10 +368,10 @@ class Refresher:
 
             def append(table: str) -> None:
                 if plan[table] is None:
-                    rows, cluster = project_user_fact(self._bounded(source, marks[table]), self.options.on_duplicate), USER_FACT_CLUSTER
+                    rows = project_user_fact(self._bounded(source, marks[table]), self.options.on_duplicate)
                 else:
-                    rows, cluster = self.event_rows(table, plan[table], source)(marks[table]), EVENT_CLUSTER
-                append_table(rows, self.layout.database, table, cluster=cluster)
+                    rows = self.event_rows(table, plan[table], source)(marks[table])
+                append_table(rows, self.layout.database, table, cluster=self.layout.cluster_of(table))
 
             # A day's rows of one event leave most executors idle, so a few tables are written at once.
             with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
@@ -530,7 +527,7 @@ def recover_late_rows(
     replace_table(missing, layout.database, staging)
     recovered = read_table(spark, layout.database, staging, SOURCE_COLUMNS)
     if recovered.limit(1).count():
-        append_table(recovered, layout.database, layout.source, cluster=SOURCE_CLUSTER)
+        append_table(recovered, layout.database, layout.source, cluster=layout.cluster_of(layout.source))
         note_change(spark, layout, layout.source)
     return recovered
 
@@ -542,6 +539,6 @@ def rebuild_date_partitions(
     wanted = [F.lit(d).cast("date") for d in dates]
     source = read_source(spark, layout).where(F.col(PARTITION_COLUMN).isin(wanted))
     rows = project_user_fact(source, options.on_duplicate)
-    overwrite_partitions(rows, layout.database, layout.user_fact, dates, cluster=USER_FACT_CLUSTER)
+    overwrite_partitions(rows, layout.database, layout.user_fact, dates, cluster=layout.cluster_of(layout.user_fact))
     note_change(spark, layout, layout.user_fact)
     return read_user_fact(spark, layout).where(F.col(PARTITION_COLUMN).isin(wanted))

@@ -13,14 +13,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flatfold.config import (
-    EVENT_CLUSTER,
-    PARTITION_COLUMN,
-    SOURCE_CLUSTER,
-    SOURCE_COLUMNS,
-    USER_FACT_CLUSTER,
-    NameRules,
-)
+from flatfold.config import PARTITION_COLUMN, SOURCE_COLUMNS, NameRules
 from flatfold.operators.incremental import before_day_cutoff
 from flatfold.operators.projection import project_source, project_user_fact
 from flatfold.plans.build import FlattenOptions, Layout, event_table_plan, event_tables
@@ -38,11 +31,6 @@ from flatfold.sources.tables import (
 )
 
 
-def clustering(layout: Layout, table: str) -> list[str]:
-    """The columns that a table's rows are sorted on within a day."""
-    return {layout.source: SOURCE_CLUSTER, layout.user_fact: USER_FACT_CLUSTER}.get(table, EVENT_CLUSTER)
-
-
 def shown_name(layout: Layout, table: str) -> str:
     return "source" if table == layout.source else table
 
@@ -109,7 +97,7 @@ def backfill_missed_runs(
         missing = read_table(spark, layout.database, staging, table_columns(spark, layout.database, table))
         n = missing.count()
         if n:
-            append_table(missing, layout.database, table, cluster=clustering(layout, table))
+            append_table(missing, layout.database, table, cluster=layout.cluster_of(table))
         drop_table(spark, layout.database, staging)
         return shown_name(layout, table), n
 
@@ -135,7 +123,7 @@ def erase_users(spark: SparkSession, layout: Layout, users: DataFrame) -> DataFr
     asked = read_table(spark, layout.database, requests)
 
     def erase(table: str) -> tuple[str, int, int]:
-        cluster = clustering(layout, table)
+        cluster = layout.cluster_of(table)
         finish_rewrite(spark, layout.database, table, cluster)
         rows = read_table(spark, layout.database, table)
         found = rows.join(asked, "user_pseudo_id", "left_semi").groupBy(PARTITION_COLUMN).count().collect()

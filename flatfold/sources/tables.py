@@ -8,7 +8,9 @@ replacement, for readers that started on it.
 Tables live in the session catalog as Parquet, partitioned by ``event_date``. Rows are
 range-partitioned and sorted on (event_date, clustering keys) before the write, so each
 day's files hold sorted, non-overlapping key ranges and Parquet min/max statistics let
-readers skip row groups for predicates on the clustering keys.
+readers skip row groups for predicates on the clustering keys. Other partition columns can be
+chosen. Text among them is stored as hexadecimal digits, since folder names keep neither empty text
+nor, on some file systems, upper and lower case; the view turns it back.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -31,6 +33,9 @@ log = logging.getLogger(__name__)
 #: The property of a copy that names the partitions it is to replace.
 REWRITES = "flatfold.rewrites"
 
+#: Ends the name of a stored partition column that holds text as hexadecimal digits.
+HEX = "__hex"
+
 
 @dataclass
 class _Overwrites:
@@ -60,36 +65,69 @@ def table_exists(spark: SparkSession, database: str, table: str) -> bool:
     return spark.catalog.tableExists(f"{quote(database)}.{quote(table)}")
 
 
-def cluster_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_COLUMN) -> DataFrame:
-    """Co-locate rows by (partition column, keys) and sort them within each output task.
+def _names(partition_by: str | Sequence[str] | None) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else list(partition_by or ())
+
+
+def _with_stored_partitions(df: DataFrame, partition_by: str | Sequence[str] | None) -> tuple[DataFrame, list[str]]:
+    """The rows with text partition columns as they are stored, last, and the names of all partition columns.
+
+    The names of folders are limited to 255 bytes on most file systems, so text of about 120 bytes fits.
+    """
+    by = _names(partition_by)
+    text = [c for c in by if isinstance(df.schema[c].dataType, T.StringType)]
+    # Never null, or Spark would sort the rows once more before writing them.
+    digits = [F.coalesce(F.concat(F.lit("x"), F.hex(quote(c))), F.lit("null")).alias(c + HEX) for c in text]
+    rows = df.select(*[quote(c) for c in df.columns if c not in text], *digits) if text else df
+    return rows, [c + HEX if c in text else c for c in by]
+
+
+def _order(partition_by: str | Sequence[str], keys: Sequence[str]) -> list[str]:
+    """Partition columns, then the clustering keys that are not among them."""
+    by = _names(partition_by)
+    return [*by, *[k for k in keys if k not in by and k + HEX not in by]]
+
+
+def shown_column(stored: str) -> str:
+    """SQL for a stored column as readers of the table see it.
+
+    Only the partition column takes part, so a filter on the text still skips partitions.
+    """
+    if not stored.endswith(HEX):
+        return quote(stored)
+    name = quote(stored)
+    return f"CASE WHEN {name} LIKE 'x%' THEN CAST(UNHEX(SUBSTR({name}, 2)) AS STRING) END AS {quote(stored[: -len(HEX)])}"
+
+
+def cluster_rows(df: DataFrame, keys: list[str], partition_by: str | Sequence[str] = PARTITION_COLUMN) -> DataFrame:
+    """Co-locate rows by (partition columns, keys) and sort them within each output task.
 
     A range shuffle splits a heavy day across several tasks instead of sending it to one,
     and each task writes a contiguous, sorted slice of the key order. A hash of the plain
     columns comes last in the ranges, so the rows of one frequent key are split as well.
     """
-    order = [partition_by, *keys]
+    order = _order(partition_by, keys)
     nested = (T.ArrayType, T.MapType, T.StructType)
     plain = [F.col(quote(f.name)) for f in df.schema.fields if not isinstance(f.dataType, nested)]
     return df.repartitionByRange(*order, F.xxhash64(*plain)).sortWithinPartitions(*order)
 
 
-def rebalance_rows(df: DataFrame, keys: list[str], partition_by: str = PARTITION_COLUMN) -> DataFrame:
+def rebalance_rows(df: DataFrame, keys: list[str], partition_by: str | Sequence[str] = PARTITION_COLUMN) -> DataFrame:
     """Group rows of a day into a few evenly sized tasks and sort each on the clustering keys.
 
     Used for appends, which are a day or two of rows: adaptive execution splits a heavy day
     into several tasks and merges light days, without the sampling pass a range shuffle needs.
     """
-    order = [partition_by, *keys]
-    return df.hint("rebalance", partition_by).sortWithinPartitions(*order)
+    return df.hint("rebalance", *_names(partition_by)).sortWithinPartitions(*_order(partition_by, keys))
 
 
 def write_partitioned(
-    df: DataFrame, database: str, table: str, mode: str, partition_by: str | None = PARTITION_COLUMN
+    df: DataFrame, database: str, table: str, mode: str, partition_by: str | Sequence[str] | None = PARTITION_COLUMN
 ) -> None:
     """Store rows as a Parquet table with one storage partition per partition-column value."""
     writer = df.write.format("parquet").mode(mode)
-    if partition_by is not None:
-        writer = writer.partitionBy(partition_by)
+    if _names(partition_by):
+        writer = writer.partitionBy(*_names(partition_by))
     writer.saveAsTable(qualified(database, table))
 
 
@@ -98,7 +136,7 @@ def replace_table(
     database: str,
     table: str,
     cluster: list[str] | None = None,
-    partition_by: str | None = PARTITION_COLUMN,
+    partition_by: str | Sequence[str] | None = PARTITION_COLUMN,
 ) -> None:
     """Replace a table only after its new contents are completely written.
 
@@ -111,8 +149,9 @@ def replace_table(
     number = 1 + (0 if before in (None, table) else int(before.rsplit("__v", 1)[1]))
     version = f"{table}__v{number}"
     spark.sql(f"DROP TABLE IF EXISTS {qualified(database, version)}")
-    out = cluster_rows(df, cluster, partition_by) if cluster is not None else df
-    write_partitioned(out, database, version, "overwrite", partition_by)
+    rows, by = _with_stored_partitions(df, partition_by)
+    out = cluster_rows(rows, cluster, by) if cluster is not None else rows
+    write_partitioned(out, database, version, "overwrite", by)
     if before == table:
         spark.sql(f"ALTER TABLE {qualified(database, table)} RENAME TO {qualified(database, f'{table}__v0')}")
     _show_version(spark, database, table, version)
@@ -125,7 +164,9 @@ def _show_version(spark: SparkSession, database: str, table: str, version: str)
     An existing view is altered, since Spark would drop a replaced one first.
     """
     statement = "ALTER" if table_exists(spark, database, table) else "CREATE"
-    spark.sql(f"{statement} VIEW {qualified(database, table)} AS SELECT * FROM {qualified(database, version)}")
+    stored = table_columns(spark, database, version)
+    columns = ", ".join(map(shown_column, stored)) if any(c.endswith(HEX) for c in stored) else "*"
+    spark.sql(f"{statement} VIEW {qualified(database, table)} AS SELECT {columns} FROM {qualified(database, version)}")
 
 
 def stored_table(spark: SparkSession, database: str, table: str) -> str:
@@ -176,13 +217,13 @@ def table_columns(spark: SparkSession, database: str, table: str) -> list[str]:
     return spark.table(qualified(database, table)).columns
 
 
-def append_table(
-    df: DataFrame,
-    database: str,
-    table: str,
-    cluster: list[str] | None = None,
-    partition_by: str = PARTITION_COLUMN,
-) -> None:
+def partition_columns(spark: SparkSession, database: str, table: str) -> list[str]:
+    """The columns that a table is partitioned by, under the names that readers see."""
+    stored = spark.catalog.listColumns(qualified(database, stored_table(spark, database, table)))
+    return [c.name.removesuffix(HEX) for c in stored if c.isPartition]
+
+
+def append_table(df: DataFrame, database: str, table: str, cluster: list[str] | None = None) -> None:
     """Append rows by column name; no merge and no deduplication.
 
     The incoming columns are reordered to the table's own order, so a caller handing them
@@ -194,10 +235,10 @@ def append_table(
     extra = set(df.columns) - set(target)
     if missing or extra:
         raise ValueError(f"append to {table}: missing {sorted(missing)}, unexpected {sorted(extra)}")
-    out = df.select(*target)
+    out, by = _with_stored_partitions(df.select(*target), partition_columns(spark, database, table))
     if cluster is not None:
-        out = rebalance_rows(out, cluster, partition_by)
-    write_partitioned(out, database, stored_table(spark, database, table), "append", partition_by)
+        out = rebalance_rows(out, cluster, by)
+    write_partitioned(out, database, stored_table(spark, database, table), "append", by)
 
 
 def rewrite_partitions(kept: DataFrame, database: str, table: str, dates: list, cluster: list[str] | None = None) -> None:
@@ -263,21 +304,28 @@ def overwrite_partitions(
     """Replace exactly the given event_date partitions with df's rows; others stay untouched.
 
     One job writes all dates beside the old files and swaps them in when it commits, so a
-    failed write leaves the old rows. Dates for which df has no row are dropped afterwards.
+    failed write leaves the old rows. Partitions of these dates for which df has no row are dropped
+    afterwards. The table must be partitioned by event_date, alone or with other columns.
     """
     spark = df.sparkSession
+    if PARTITION_COLUMN not in (by := partition_columns(spark, database, table)):
+        raise ValueError(f"{table} is not partitioned by {PARTITION_COLUMN}")
     target = table_columns(spark, database, table)
     table = stored_table(spark, database, table)
     days = sorted({dt.date.fromisoformat(d) if isinstance(d, str) else d for d in dates})
-    rows = df.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in days])).select(*target)
-    present = {r[0] for r in rows.select(PARTITION_COLUMN).distinct().collect()}
+    chosen = df.where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in days])).select(*target)
+    rows, by = _with_stored_partitions(chosen, by)
+    present = {tuple(str(v) for v in r) for r in rows.select(*by).distinct().collect()}
     if present:
-        out = rebalance_rows(rows, cluster) if cluster is not None else rows
+        out = rebalance_rows(rows, cluster, by) if cluster is not None else rows
         with _only_written_partitions(spark):
-            out.write.insertInto(qualified(database, table), overwrite=True)
+            out.select(*table_columns(spark, database, table)).write.insertInto(qualified(database, table), overwrite=True)
     for day in days:
-        if day not in present:
-            spark.sql(
-                f"ALTER TABLE {qualified(database, table)} DROP IF EXISTS "
-                f"PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')"
-            )
+        if len(by) == 1:
+            stale = [] if (str(day),) in present else [(str(day),)]
+        else:
+            listed = spark.sql(f"SHOW PARTITIONS {qualified(database, table)} PARTITION ({PARTITION_COLUMN} = DATE'{day}')").collect()
+            stale = [v for r in listed if (v := tuple(p.split("=", 1)[1] for p in r[0].split("/"))) not in present]
+        for values in stale:
+            spec = ", ".join(f"{quote(c)} = '{v}'" for c, v in zip(by, values))
+            spark.sql(f"ALTER TABLE {qualified(database, table)} DROP IF EXISTS PARTITION ({spec})")

@@ -225,20 +225,22 @@ class NameRules:
 def rules_from_table(rules: DataFrame) -> NameRules:
     """Read name rules from a (rule_id, rule, event_name, name) table.
 
-    The table is a handful of settings rows.
+    The table is a handful of settings rows. With any ``allow_param`` row, only the keys named by one
+    become columns, unless they are excluded as well.
     """
     rows = rules.select("rule_id", "rule", "event_name", "name").collect()
     rows = sorted(rows, key=lambda r: r["rule_id"])
     events = tuple(r["name"] for r in rows if r["rule"] == "exclude_event")
     params = tuple(r["name"] for r in rows if r["rule"] == "exclude_param")
+    allowed = tuple(r["name"] for r in rows if r["rule"] == "allow_param")
     extras: dict[str, list[str]] = {}
     for r in rows:
         if r["rule"] == "extra_column":
             extras.setdefault(r["event_name"], []).append(r["name"])
-    unknown = {r["rule"] for r in rows} - {"exclude_event", "exclude_param", "extra_column"}
+    unknown = {r["rule"] for r in rows} - {"exclude_event", "exclude_param", "allow_param", "extra_column"}
     if unknown:
         raise ValueError(f"unknown rule kinds: {sorted(unknown)}")
-    return NameRules(events, params, {k: tuple(v) for k, v in extras.items()})
+    return NameRules(events, params, {k: tuple(v) for k, v in extras.items()}, allowed or None)
 
 
 def read_rules(spark, path: str) -> NameRules:
@@ -254,3 +256,9 @@ def spec_from_overrides(overrides: DataFrame, event_name: str | None = None) ->
     if bad.limit(1).count():
         raise ValueError("spec has kinds outside " + ", ".join(KIND_TYPES))
     return df.select("event_name", "key", "kind")
+
+
+def with_overrides(spec: DataFrame, overrides: DataFrame) -> DataFrame:
+    """A spec in which the given (event_name, key, kind) rows set the kind of their pair, or add it."""
+    forced = spec_from_overrides(overrides)
+    return spec.select("event_name", "key", "kind").join(forced, ["event_name", "key"], "left_anti").unionByName(forced)

@@ -9,8 +9,10 @@ events.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,7 @@ from flatfold.config import (
     USER_FACT_CLUSTER,
     USER_FACT_COLUMNS,
     NameRules,
+    with_overrides,
 )
 from flatfold.operators.inference import infer_event_schemas
 from flatfold.operators.names import check_spec_names
@@ -32,6 +35,7 @@ from flatfold.sources.shards import each_event_once, scan_shard, scan_shard_rang
 from flatfold.sources.tables import (
     ensure_database,
     qualified,
+    quote,
     read_table,
     replace_table,
     shown_column,
@@ -119,11 +123,16 @@ def read_spec(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 def infer_and_store_spec(
-    spark: SparkSession, raw_path: str, layout: Layout, sample_day: str, rules: NameRules
+    spark: SparkSession, raw_path: str, layout: Layout, sample_day: str, rules: NameRules, overrides: DataFrame | None = None
 ) -> DataFrame:
-    """Infer the spec of a sample day from its shard and the stored source, and store it."""
+    """Infer the spec of a sample day from its shard and the stored source, and store it.
+
+    ``overrides`` are (event_name, key, kind) rows that force the type of their columns.
+    """
     shard = scan_shard(spark, raw_path, sample_day.replace("-", ""))
     spec = infer_event_schemas(shard, read_source(spark, layout), sample_day, rules)
+    if overrides is not None:
+        spec = with_overrides(spec, overrides)
     check_spec_names(spec, rules, layout.source, layout.user_fact)
     return store_spec(spec, layout)
 
@@ -150,6 +159,22 @@ def table_summary(spark: SparkSession, database: str, tables: dict[str, list[str
     return out
 
 
+def column_fill(spark: SparkSession, database: str, tables: Iterable[str]) -> DataFrame:
+    """Per column of the stored tables: its type, the table's rows, and how many of them are not null in it."""
+    parts = []
+    for table in tables:
+        rows = read_table(spark, database, table)
+        counts = rows.agg(F.count(F.lit(1)).alias("n"), *[F.count(quote(c)).alias(f"n{i}") for i, c in enumerate(rows.columns)])
+        columns = [
+            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("column_type"), F.col("n").alias("row_count"), F.col(f"n{i}").alias("n_filled"))
+            for i, f in enumerate(rows.schema.fields)
+        ]
+        parts.append(counts.select(F.lit(table).alias("table_name"), F.inline(F.array(*columns))))
+    if not parts:
+        return spark.createDataFrame([], "table_name string, column_name string, column_type string, row_count bigint, n_filled bigint")
+    return reduce(DataFrame.unionByName, parts)
+
+
 def build_event_tables(
     spark: SparkSession,
     layout: Layout,
@@ -199,6 +224,7 @@ def initial_load(
     sample_day: str,
     rules: NameRules,
     options: FlattenOptions = FlattenOptions(),
+    overrides: DataFrame | None = None,
 ) -> DataFrame:
     """Backfill the source, infer and store the spec, then build every event table and user_fact.
 
@@ -207,7 +233,7 @@ def initial_load(
     """
     build_source_table(spark, raw_path, start, end, layout)
     spark.sql(f"DROP TABLE IF EXISTS {qualified(layout.database, layout.run_log)}")
-    spec = infer_and_store_spec(spark, raw_path, layout, sample_day, rules)
+    spec = infer_and_store_spec(spark, raw_path, layout, sample_day, rules, overrides)
     events = build_event_tables(spark, layout, rules, options, spec)
     build_user_fact(spark, layout, options.on_duplicate)
     base = table_summary(

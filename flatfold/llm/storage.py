@@ -35,16 +35,36 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+#: Makes Spark delete a query's shuffle files when the query ends, not when its driver next collects garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Queries inside the block leave no shuffle files; the session's own setting returns after it."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, None)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(SHUFFLE_CLEANUP)
+        else:
+            spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def stored(rows: DataFrame, name: str, stays: bool = False) -> DataFrame:
     """``rows`` written once as Parquet on shared storage and read back.
 
     This cuts the lineage without tying the data to the executors that made it, and gives the
     optimizer real sizes, so a later join broadcasts the table only when it is known to be small.
+    Once the table is written nothing needs the shuffles behind it, so their files go at once.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     blocks = _PASSING.get()[:-1] if stays else _PASSING.get()
     if blocks:
         blocks[-1].append(path)
-    rows.write.option("compression", "zstd").parquet(path)
+    with _shuffles_deleted(spark):
+        rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

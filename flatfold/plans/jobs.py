@@ -37,6 +37,7 @@ from flatfold.plans import build as B
 from flatfold.plans import evolve as EV
 from flatfold.plans import refresh as RF
 from flatfold.plans import repair as RP
+from flatfold.plans import undo as UN
 from flatfold.sources import shards as SH
 from flatfold.sources import tables as TB
 
@@ -48,6 +49,7 @@ LATER_SAMPLE_DAY = "20260218"
 RUN_AS_OF = "2026-02-02T06:30:00Z"
 REPLAY_LOAD_END = "20260126"
 REPLAY_SAMPLE_DAY = "20260125"
+UNDO_SINCE = "2026-02-16T00:00:00Z"
 REBUILD_DATES = ["2026-01-30", "2026-01-31", "2026-02-01"]
 LOOKBACK_DAYS = 2
 OPTIONS = B.FlattenOptions(on_error="null", on_duplicate="first")
@@ -518,6 +520,12 @@ def backfill_missed_runs(spark: SparkSession, folder: str) -> DataFrame:
     return RP.backfill_missed_runs(spark, raw_path(folder), layout, as_of, name_rules(spark, folder), OPTIONS)
 
 
+def undo_refreshes(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the refreshes of the last ten days back from all tables."""
+    layout, _ = _replayed(spark, folder, "undo_refreshes")
+    return UN.undo_refreshes(spark, layout, UNDO_SINCE)
+
+
 def erase_users(spark: SparkSession, folder: str) -> DataFrame:
     """Erase the users who removed the app from all tables of a full load."""
     layout, _ = load_tables(spark, folder, "erase_users", end=None)

@@ -97,11 +97,37 @@ class NewRows:
         return NewRows(self.n + other.n, max(tops, default=None), self.dates | other.dates)
 
 
-def _micros(as_of: dt.datetime | str) -> int:
+def to_micros(as_of: dt.datetime | str) -> int:
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     return (as_utc(as_of) - epoch) // dt.timedelta(microseconds=1)
 
 
+def log_entries(spark: SparkSession, layout: Layout) -> list[Row]:
+    """All entries of the run log in their order; it grows by a few per table and day."""
+    if not table_exists(spark, layout.database, layout.run_log):
+        return []
+    return sorted(read_table(spark, layout.database, layout.run_log).collect(), key=lambda r: r["seq"])
+
+
+def add_entries(spark: SparkSession, layout: Layout, values: list[tuple]) -> None:
+    """Store entries, given without their numbers, in one file."""
+    first = time.time_ns() // 1000
+    rows = spark.createDataFrame([(first + i, *v) for i, v in enumerate(values)], LOG_SCHEMA).coalesce(1)
+    write_partitioned(rows, layout.database, layout.run_log, "append", partition_by=None)
+
+
+def open_runs(entries: list[Row]) -> set[tuple[int, int]]:
+    """(clock, attempt) of the runs that stopped before their end."""
+    runs = {(r["as_of_us"], r["attempt"]) for r in entries if r["as_of_us"] is not None}
+    return runs - {(r["as_of_us"], r["attempt"]) for r in entries if r["table_name"] == RUN_DONE}
+
+
+def undo_in_progress(entries: list[Row]) -> list[Row]:
+    """The entries of an undo that was decided but not finished."""
+    last = {r["table_name"]: r for r in entries if r["status"] in ("undoing", "undone")}
+    return [r for r in last.values() if r["status"] == "undoing"]
+
+
 class RunLog:
     """What was appended to which table, and their marks: one entry per table and step of a run.
 
@@ -114,13 +140,15 @@ class RunLog:
         ensure_database(spark, layout.database)
         if not table_exists(spark, layout.database, layout.run_log):
             write_partitioned(spark.createDataFrame([], LOG_SCHEMA), layout.database, layout.run_log, "overwrite", None)
-        self.entries = sorted(read_table(spark, layout.database, layout.run_log).collect(), key=lambda r: r["seq"])
+        self.entries = log_entries(spark, layout)
+        if undo_in_progress(self.entries):
+            raise RuntimeError("an undo of refreshes stopped part way; call undo_refreshes again to finish it")
         self.pending: list[Row] = []
         self.start(as_of)
 
     def start(self, as_of: dt.datetime | str) -> None:
         """Begin a run of this clock, or go on with one that stopped."""
-        self.as_of_us = _micros(as_of)
+        self.as_of_us = to_micros(as_of)
         self.attempt = 0
         self.versions: dict[str, str] = {}
         for as_of_us, attempt in sorted(self._open_runs(), reverse=True):
@@ -139,8 +167,7 @@ class RunLog:
         return self.versions[table]
 
     def _open_runs(self) -> set[tuple[int, int]]:
-        runs = {(r["as_of_us"], r["attempt"]) for r in self.entries if r["as_of_us"] is not None}
-        return runs - {(r["as_of_us"], r["attempt"]) for r in self.entries if r["table_name"] == RUN_DONE}
+        return open_runs(self.entries)
 
     def _take_back(self, as_of_us: int, attempt: int) -> None:
         """Remove the half-written appends of a stopped run of another clock, and close the run."""
@@ -170,7 +197,7 @@ class RunLog:
     def state(self, table: str) -> Row | None:
         """The entry that holds a table's mark; None if the table was changed or replaced since, or is new."""
         last = next((r for r in reversed(self.entries) if r["table_name"] == table and r["status"] != "started"), None)
-        if last is None or last["status"] == "changed":
+        if last is None or last["status"] in ("changed", "undone"):
             return None
         return last if last["stored_in"] == self._stored_in(table) else None
 
@@ -211,9 +238,7 @@ class RunLog:
 def note_change(spark: SparkSession, layout: Layout, *tables: str) -> None:
     """Tell later refreshes that something else changed these tables, so that they look up the marks again."""
     if table_exists(spark, layout.database, layout.run_log):
-        values = [(time.time_ns() // 1000 + i, None, None, t, None, "changed", None, None, None, []) for i, t in enumerate(tables)]
-        rows = spark.createDataFrame(values, LOG_SCHEMA).coalesce(1)
-        write_partitioned(rows, layout.database, layout.run_log, "append", partition_by=None)
+        add_entries(spark, layout, [(None, None, t, None, "changed", None, None, None, []) for t in tables])
 
 
 def _remove_partial_append(spark: SparkSession, layout: Layout, table: str, mark_before, dates) -> None:

@@ -59,6 +59,18 @@ def ranges(start: np.ndarray, length: np.ndarray) -> np.ndarray:
     return np.arange(int(length.sum())) + np.repeat(start - before, length)
 
 
+def different_pieces(data: bytes, edges: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+    """The different ones among the pieces between ``edges``, and the place of each piece among them.
+
+    Most pieces of a text occur many times, and Python objects are only made for the different ones.
+    """
+    buffers = [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)]
+    pieces = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
+    _, ends, joined = pieces.dictionary.buffers()
+    ends, joined = np.frombuffer(ends, np.int64)[: len(pieces.dictionary) + 1].tolist(), joined.to_pybytes()
+    return [joined[start:end] for start, end in zip(ends, ends[1:])], pieces.indices.to_numpy()
+
+
 class Vocabulary:
     """The merges of one vocabulary file, its certain cuts, and the fragments encoded so far."""
 
@@ -120,9 +132,8 @@ class Vocabulary:
             begins[start + 1 : end] = False
 
         bounds = np.flatnonzero(begins)
-        edges = [*bounds.tolist(), len(raw)]
-        fragments = [raw[start:end] for start, end in zip(edges, edges[1:])]
-        numbers = np.fromiter(map(self.known.__getitem__, fragments), np.int64, len(fragments))
+        different, places = different_pieces(raw, np.append(bounds, len(raw)))
+        numbers = np.fromiter(map(self.known.__getitem__, different), np.int64, len(different))[places]
         if self.known.fresh:
             self._learn(self.known.fresh)
             self.known.fresh = []

@@ -61,6 +61,25 @@ def test_forgetting_fragments_changes_nothing(monkeypatch):
     assert own.encode(data[:10], offsets[:2])[0].tolist() == first[:2]
 
 
+def test_a_repeated_fragment_is_looked_up_once():
+    import numpy as np
+
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, fragment):
+            self.asked += 1
+            return super().__getitem__(fragment)
+
+    own = bpe.Vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], bpe.VOCABULARY))
+    data = np.frombuffer(b"one two " * 5000, np.uint8)
+    first = own.encode(data, np.array([0, len(data)]))[0]
+    fresh, own.known = own.known.fresh, Counted(own.known)
+    own.known.fresh = fresh
+    assert own.encode(data, np.array([0, len(data)]))[0].tolist() == first.tolist()
+    assert own.known.asked < 10
+
+
 def test_encoded_documents_digests(spark, byte_level, tmp_path):
     texts = ["Hello world", None, "a\n\nb <|endoftext|>"]
     documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))

@@ -1,6 +1,6 @@
 """Which day to type the parameters on.
 
-One pass reduces the whole history to a row per event, key, day and shard. That summary holds what
+Two passes reduce the whole history to a row per event, key, day and shard. That summary holds what
 each day's sample would be and what the parameters really hold, so any number of sample days is
 compared without reading the history again.
 """
@@ -54,13 +54,23 @@ def summarise_history(raw: DataFrame, rules: NameRules) -> DataFrame:
         "double_value": double.isNotNull(),
     }
     typed = entries.withColumn("key", F.when(used, F.col("key"))).withColumn("kind", classify_value(text, integer, double))
-    return typed.groupBy(*PAIR, "event_date", "shard_suffix").agg(
-        F.min(sample_order()).alias("sample"),
+    # Text in an aggregate makes Spark sort all entries first. So numbers alone are aggregated over all
+    # of them, and texts only over the entries of each group's earliest time.
+    group = [*PAIR, "event_date", "shard_suffix"]
+    counts = typed.groupBy(*group).agg(
+        F.min("event_timestamp").alias("event_timestamp"),
         F.count(F.lit(1)).alias("n_entries"),
         F.struct(*[F.count_if(F.col("kind") == k).alias(k) for k in KIND_TYPES]).alias("entries"),
         F.struct(*[F.count_if(F.col("first") & fills[k]).alias(k) for k in KIND_TYPES]).alias("values"),
         F.count_if(F.col("first") & F.coalesce(text, integer.cast("string"), double.cast("string")).isNotNull()).alias("n_values"),
     )
+    measures = ["n_entries", "entries", "values", "n_values"]
+    place = F.struct(*group, "event_timestamp")
+    earliest = typed.select(place.alias("own"), sample_order().alias("sample")).join(
+        F.broadcast(counts.select(place.alias("earliest"), *measures)), F.col("own").eqNullSafe(F.col("earliest"))
+    )
+    samples = earliest.groupBy("earliest", *measures).agg(F.min("sample").alias("sample"))
+    return samples.select(*[f"earliest.{c}" for c in group], "sample", *measures)
 
 
 def _sums(counts: str) -> list[Column]:

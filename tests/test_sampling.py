@@ -84,3 +84,8 @@ def test_one_sample_beside_the_majority_of_its_day(spark, raw):
 def test_only_allowed_keys_are_summarised(spark, raw):
     summary = sampling.summarise_history(raw, NameRules(allowed_params=("b", "medium")))
     assert Counter(r.key for r in summary.select("key").distinct().collect()) == Counter(["b", None])
+
+
+def test_entries_are_counted_without_sorting_them(spark, raw):
+    plan = sampling.summarise_history(raw, NameRules())._jdf.queryExecution().executedPlan().toString()
+    assert " HashAggregate(" in plan

@@ -17,6 +17,12 @@ from flatfold.config import RAW_SCHEMA
 from flatfold.functions.dates import shard_suffix
 
 
+#: Rows of the export for each task that holds all of its rows in memory; one takes about 1.6 KB.
+ROWS_PER_TASK = 50_000
+#: With more partitions than this, Spark also holds the rows of each task that writes a shuffle.
+MOST_TASKS = 200
+
+
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
     """The whole export, with the declared raw schema."""
     return spark.read.schema(RAW_SCHEMA).parquet(path)
@@ -44,14 +50,25 @@ def scan_recent_shards(
     spark: SparkSession, path: str, as_of: dt.datetime | str, lookback_days: int = 2
 ) -> DataFrame:
     """Rows of the shards from lookback_days before as_of's UTC date through that date, inclusive."""
+    return recent_shards(read_raw(spark, path), as_of, lookback_days)
+
+
+def recent_shards(raw: DataFrame, as_of: dt.datetime | str, lookback_days: int = 2) -> DataFrame:
+    """Those of the rows that ``scan_recent_shards`` reads."""
     lo, hi = recent_shard_window(as_of, lookback_days)
-    return read_raw(spark, path).where(F.col("shard_suffix").between(F.lit(lo), F.lit(hi)))
+    return raw.where(F.col("shard_suffix").between(F.lit(lo), F.lit(hi)))
+
+
+def task_count(rows: DataFrame) -> int:
+    """How many partitions rows of the export should be spread over, so that each fits in a task's memory."""
+    return min(MOST_TASKS, max(rows.sparkSession.sparkContext.defaultParallelism, -(-rows.count() // ROWS_PER_TASK)))
 
 
 def each_event_once(raw: DataFrame) -> DataFrame:
     """The rows without those that repeat another one, in the same shard or another.
 
-    Rows are the same event if every column but the shard is equal, nulls and NaN included. Copies of
-    one event are already dropped before the shuffle, which spreads the rows by all their columns.
+    Rows are the same event if every column but the shard is equal, nulls and NaN included. They are
+    spread by all their columns first: dropping copies while reading would hold a whole file's rows.
     """
-    return raw.drop("shard_suffix").distinct()
+    events = raw.drop("shard_suffix")
+    return events.repartition(task_count(raw), *events.columns).distinct()

@@ -1,8 +1,8 @@
 """Volume, quality and audit reports over the export, the source table and user_fact.
 
-Every report is a grouped aggregate that Spark combines map-side before its one shuffle,
-so a hot key (one test install logs a tenth of all rows) never gathers its raw rows in a
-single task. Approximate counts use a mergeable sketch and fall back to an exact count
+Every report but that of repeated rows is a grouped aggregate that Spark combines map-side before
+its one shuffle, so a hot key (one test install logs a tenth of all rows) never gathers its raw rows
+in a single task. Approximate counts use a mergeable sketch and fall back to an exact count
 only for groups the sketch already shows to be small.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from flatfold.functions.params import classify_value, is_integer_text, param_string
 from flatfold.operators.inference import unnest_params
+from flatfold.sources.shards import task_count
 
 # Groups whose sketch estimate is below this are counted exactly. The sketch's relative
 # error at rsd 0.01 is about 1%, so every group with fewer than 100 distinct values lands
@@ -301,12 +302,14 @@ def _row_key(df: DataFrame, columns: list[str]) -> Column:
 def duplicate_events_report(raw: DataFrame) -> DataFrame:
     """Per shard: rows, rows repeating an earlier row of the same shard, rows seen in an earlier shard.
 
-    Rows are first reduced to (row value, shard, copies), so the window that finds each
-    value's first shard runs over at most one entry per shard, not over the copies.
+    Rows are spread by a hash of their value, then reduced to (row value, shard, copies), so the window
+    that finds each value's first shard runs over at most one entry per shard, not over the copies. The
+    hash comes first in its order, which spares most comparisons of whole rows.
     """
     value_cols = [c for c in raw.columns if c != "shard_suffix"]
-    counted = raw.groupBy(_row_key(raw, value_cols).alias("row"), "shard_suffix").agg(F.count(F.lit(1)).alias("c"))
-    first_shard = F.min("shard_suffix").over(Window.partitionBy("row"))
+    rows = raw.select(_row_key(raw, value_cols).alias("row"), "shard_suffix").withColumn("hash", F.xxhash64("row"))
+    counted = rows.repartition(task_count(raw), "hash").groupBy("hash", "row", "shard_suffix").agg(F.count(F.lit(1)).alias("c"))
+    first_shard = F.min("shard_suffix").over(Window.partitionBy("hash", "row"))
     marked = counted.withColumn("first_shard", first_shard)
     return marked.groupBy("shard_suffix").agg(
         F.sum("c").cast("bigint").alias("n_rows"),

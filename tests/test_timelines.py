@@ -2,7 +2,8 @@
 
 import pytest
 
-from flatfold.operators import journeys, timelines
+from flatfold.operators import journeys, reports, timelines
+from flatfold.sources import shards
 from flatfold.sources.shards import each_event_once
 from helpers import entry, raw_df, raw_row, source_df, source_row
 
@@ -55,3 +56,11 @@ def test_only_whole_rows_are_repeats(spark):
     others = [row | {"event_bundle_sequence_id": 2}, row | {"event_params": row["event_params"][::-1]}, row | {"event_name": None}]
     rows = [row, row, row | {"shard_suffix": "20260127"}, *others, others[2]]
     assert each_event_once(raw_df(spark, rows)).count() == 4
+
+
+@pytest.mark.parametrize("query", [each_event_once, reports.duplicate_events_report])
+def test_whole_rows_are_spread_by_their_number_before_they_are_compared(spark, monkeypatch, query):
+    monkeypatch.setattr(shards, "ROWS_PER_TASK", 1)
+    rows = raw_df(spark, [raw_row("open", ts, []) for ts in range(150)])
+    plan = query(rows)._jdf.queryExecution().executedPlan().toString()
+    assert ", 150), REPARTITION_BY_NUM" in plan

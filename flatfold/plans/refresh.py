@@ -40,9 +40,10 @@ from flatfold.functions.dates import as_utc, day_start_micros, suffix_start_micr
 from flatfold.operators.incremental import after_high_water_mark, before_day_cutoff, high_water_mark
 from flatfold.operators.projection import flatten_event, project_source, project_user_fact
 from flatfold.plans.build import FlattenOptions, Layout, event_tables, read_source, read_user_fact
-from flatfold.sources.shards import recent_shard_window, scan_recent_shards
+from flatfold.sources.shards import read_raw, recent_shard_window, recent_shards, scan_recent_shards
 from flatfold.sources.tables import (
     append_table,
+    drop_table,
     ensure_database,
     overwrite_partitions,
     read_table,
@@ -289,7 +290,10 @@ def note_done(run: RunLog, table: str, mark: int | None, new: NewRows) -> TableR
 
 
 class Refresher:
-    """One daily refresh run at a fixed clock, over one property's tables."""
+    """One daily refresh run at a fixed clock, over one property's tables.
+
+    ``exported`` are the rows of the export, if they are stored in a better place than ``raw_path``.
+    """
 
     def __init__(
         self,
@@ -301,9 +305,10 @@ class Refresher:
         options: FlattenOptions = FlattenOptions(),
         lookback_days: int = 2,
         run: RunLog | None = None,
+        exported: DataFrame | None = None,
     ):
         self.spark = spark
-        self.raw_path = raw_path
+        self.exported = read_raw(spark, raw_path) if exported is None else exported
         self.layout = layout
         self.as_of = as_utc(as_of)
         self.rules = rules
@@ -321,7 +326,7 @@ class Refresher:
 
     def source_rows(self, mark: int | None) -> DataFrame:
         """New source rows from the recent shards: mark < event_timestamp < cutoff."""
-        raw = scan_recent_shards(self.spark, self.raw_path, self.as_of, self.lookback_days)
+        raw = recent_shards(self.exported, self.as_of, self.lookback_days)
         return self._bounded(project_source(raw), mark).select(*SOURCE_COLUMNS)
 
     def user_fact_rows(self, mark: int | None) -> DataFrame:
@@ -492,18 +497,30 @@ def replay_daily_refreshes(
     options: FlattenOptions = FlattenOptions(),
     lookback_days: int = 2,
 ) -> list[dt.datetime]:
-    """Run refresh_all for every schedule row that ran, in as_of order (ties by run_id)."""
+    """Run refresh_all for every schedule row that ran, in as_of order (ties by run_id).
+
+    The shards that the runs read are first stored by shard, so that each run reads its own few shards
+    and not the whole export.
+    """
     ran = schedule.where(F.col("ran")).select("run_id", F.unix_micros("as_of").alias("as_of_us"))
     epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
     clocks = [
         epoch + dt.timedelta(microseconds=r["as_of_us"])
         for r in ran.orderBy("as_of_us", "run_id").toLocalIterator()
     ]
+    if not clocks:
+        return clocks
+    first, last = recent_shard_window(clocks[0], lookback_days)[0], recent_shard_window(clocks[-1], lookback_days)[1]
+    by_shard = f"{layout.source}__by_shard"
+    needed = read_raw(spark, raw_path).where(F.col("shard_suffix").between(F.lit(first), F.lit(last)))
+    replace_table(needed, layout.database, by_shard, cluster=["event_timestamp"], partition_by="shard_suffix")
+    exported = read_table(spark, layout.database, by_shard)
     run, plan = None, event_tables(spark, layout)
     for as_of in clocks:
-        refresher = Refresher(spark, raw_path, layout, as_of, rules, options, lookback_days, run)
+        refresher = Refresher(spark, raw_path, layout, as_of, rules, options, lookback_days, run, exported)
         refresher.refresh_all(plan)
         run = refresher.run
+    drop_table(spark, layout.database, by_shard)
     return clocks
 
 

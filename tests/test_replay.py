@@ -9,6 +9,7 @@ import pytest
 from flatfold.plans import build as B
 from flatfold.plans import jobs
 from flatfold.plans import refresh as RF
+from flatfold.sources.shards import recent_shards
 
 DAY = 86_400_000_000
 
@@ -65,3 +66,23 @@ def test_marks_come_from_the_log_until_something_else_changes_a_table(spark, sma
     assert (run.state(layout.user_fact) is None) == changed
     assert run.state(layout.source) is not None
     assert RF.start_mark(run, layout.user_fact)[0] == RF.high_water_mark(B.read_user_fact(spark, layout))
+
+
+def test_each_replayed_run_reads_only_its_own_shards(spark, small, monkeypatch):
+    read = []
+
+    class Reads:
+        def __init__(self, spark, raw_path, layout, as_of, rules, options, lookback_days, run, exported):
+            self.run = None
+            read.append(recent_shards(exported, as_of, lookback_days).inputFiles())
+
+        def refresh_all(self, plan):
+            pass
+
+    monkeypatch.setattr(RF, "event_tables", lambda *_: {})
+    monkeypatch.setattr(RF, "Refresher", Reads)
+    layout = B.Layout(database="t_own_shards")
+    RF.ensure_database(spark, layout.database)
+    RF.replay_daily_refreshes(spark, jobs.raw_path(small), layout, jobs.schedule(spark, small))
+    assert len(read) == 30
+    assert all(len({file.split("/")[-2] for file in files}) <= 3 for files in read)

@@ -553,6 +553,22 @@ def missing_copies(due: DataFrame, stored: DataFrame) -> DataFrame:
     return needed.select(*columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
 
 
+def at_incomplete_times(due: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides' rows at those times at which ``stored`` lacks a copy of some row of ``due``.
+
+    Found by a hash of each row, so that few whole rows are left to compare.
+    """
+
+    def tagged(rows: DataFrame, copies: int) -> DataFrame:
+        # As JSON, which tells apart which of two neighbouring columns is null.
+        whole = F.xxhash64(F.to_json(F.struct(*[quote(c) for c in due.columns])))
+        return rows.select("event_timestamp", whole.alias("row"), F.lit(copies).alias("copies"))
+
+    counts = tagged(due, 1).unionByName(tagged(stored, -1)).groupBy("event_timestamp", "row").agg(F.sum("copies").alias("copies"))
+    times = counts.where("copies > 0").select("event_timestamp").distinct()
+    return due.join(times, "event_timestamp", "left_semi"), stored.join(times, "event_timestamp", "left_semi")
+
+
 def recover_late_rows(
     spark: SparkSession, raw_path: str, layout: Layout, as_of, lookback_days: int = 2
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from flatfold.config import PARTITION_COLUMN, SOURCE_COLUMNS, NameRules
 from flatfold.operators.incremental import before_day_cutoff
 from flatfold.operators.projection import project_source, project_user_fact
 from flatfold.plans.build import FlattenOptions, Layout, event_table_plan, event_tables
-from flatfold.plans.refresh import PARALLEL_TABLES, missing_copies, note_change, table_states
+from flatfold.plans.refresh import PARALLEL_TABLES, at_incomplete_times, missing_copies, note_change, table_states
 from flatfold.sources.shards import read_raw
 from flatfold.sources.tables import (
     append_table,
@@ -71,7 +71,8 @@ def backfill_missed_runs(
 ) -> DataFrame:
     """Append to every table the rows due before the cutoff of ``as_of`` that it lacks, copy for copy.
 
-    Only dates on which a table holds fewer rows than are due are compared row by row. Stored rows
+    Only dates on which a table holds fewer rows than are due are compared row by row. The due rows of
+    these dates are read from the export once and stored in the source's layout. Stored rows
     stay as they are, so a call after a failure, or a second one, appends only what is still missing.
     Returns (table_name, rows_appended, row_count, mark).
     """
@@ -81,19 +82,25 @@ def backfill_missed_runs(
     for r in lost:
         dates.setdefault(layout.source if r["table_name"] == "source" else r["table_name"], []).append(r[PARTITION_COLUMN])
 
-    def fill(table: str) -> tuple[str, int]:
-        # The raw date text is filtered as well, so that the export's reader can skip other days.
-        texts = [day.strftime("%Y%m%d") for day in dates[table]]
+    all_due = f"{layout.source}__due"
+    if dates:
+        # The raw date text is filtered, so that the export's reader can skip other days.
+        texts = sorted({day.strftime("%Y%m%d") for days in dates.values() for day in days})
         raw = read_raw(spark, raw_path).where(F.col("event_date").isin(texts))
-        due = before_day_cutoff(project_source(raw), as_of).select(*SOURCE_COLUMNS)
+        due_rows = before_day_cutoff(project_source(raw), as_of)
+        replace_table(due_rows, layout.database, all_due, list(layout.source_cluster), layout.partition_by)
+
+    def fill(table: str) -> tuple[str, int]:
+        wanted = F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates[table]])
+        due = read_table(spark, layout.database, all_due, SOURCE_COLUMNS).where(wanted)
         if table == layout.user_fact:
             due = project_user_fact(due, options.on_duplicate)
         elif table != layout.source:
             due = event_table_plan(due, table, events[table], rules, options)
-        stored = read_table(spark, layout.database, table, due.columns).where(F.col(PARTITION_COLUMN).isin([F.lit(d) for d in dates[table]]))
+        stored = read_table(spark, layout.database, table, due.columns).where(wanted)
         # Stored first, since the comparison reads the table that the rows go to.
         staging = f"{table}__missing"
-        replace_table(missing_copies(due, stored), layout.database, staging, partition_by=None)
+        replace_table(missing_copies(*at_incomplete_times(due, stored)), layout.database, staging, partition_by=None)
         missing = read_table(spark, layout.database, staging, table_columns(spark, layout.database, table))
         n = missing.count()
         if n:
@@ -103,6 +110,8 @@ def backfill_missed_runs(
 
     with ThreadPoolExecutor(max_workers=PARALLEL_TABLES) as pool:
         appended = dict(pool.map(fill, dates))
+    if dates:
+        drop_table(spark, layout.database, all_due)
     note_change(spark, layout, *dates)
     counts = F.create_map([F.lit(x) for item in ({"": 0} | appended).items() for x in item])
     return table_states(spark, layout).select(
@@ -114,7 +123,8 @@ def erase_users(spark: SparkSession, layout: Layout, users: DataFrame) -> DataFr
     """Remove every row of the given users (user_pseudo_id) from the source, user_fact and every event table.
 
     Ids compare exactly; rows without one stay. Only date partitions that hold such a row are
-    rewritten, and a table's version before the current one is deleted. A second call removes nothing.
+    rewritten, or the table is replaced if that is most of them. A table's version before the current
+    one is deleted. A second call removes nothing.
     Returns (table_name, rows_removed, rows_left).
     """
     requests = "erasure_requests"
@@ -129,7 +139,11 @@ def erase_users(spark: SparkSession, layout: Layout, users: DataFrame) -> DataFr
         found = rows.join(asked, "user_pseudo_id", "left_semi").groupBy(PARTITION_COLUMN).count().collect()
         if found:
             kept = rows.join(asked, "user_pseudo_id", "left_anti").select(*rows.columns)
-            rewrite_partitions(kept, layout.database, table, [r[PARTITION_COLUMN] for r in found], cluster)
+            if 2 * len(found) > rows.select(PARTITION_COLUMN).distinct().count():
+                # Replacing a table writes its rows once, rewriting partitions writes theirs twice.
+                layout.replace(table, kept)
+            else:
+                rewrite_partitions(kept, layout.database, table, [r[PARTITION_COLUMN] for r in found], cluster)
         drop_earlier_version(spark, layout.database, table)
         left = read_table(spark, layout.database, table).count()
         return shown_name(layout, table), sum(r["count"] for r in found), left

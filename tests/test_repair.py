@@ -7,13 +7,14 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 
-from flatfold.operators.projection import project_source
+from flatfold.operators.projection import project_source, project_user_fact
 from flatfold.plans import build as B
 from flatfold.plans import jobs
 from flatfold.plans import refresh as RF
 from flatfold.plans import repair as RP
 from flatfold.sources.shards import read_raw
 from flatfold.sources.tables import read_table
+from helpers import source_df, source_row
 
 AS_OF = "2026-02-08T06:30:00Z"
 CUTOFF = (dt.date(2026, 2, 8) - dt.date(1970, 1, 1)).days * 86_400_000_000
@@ -85,3 +86,22 @@ def test_no_stored_file_holds_an_erased_user(spark, small, tmp_path_factory):
     assert files and None in left and not left & gone
     requests = spark.createDataFrame([(user,) for user in gone], "user_pseudo_id string")
     assert {r.rows_removed for r in RP.erase_users(spark, layout, requests).collect()} == {0}
+
+
+def test_only_times_with_a_missing_copy_are_compared(spark):
+    due = spark.createDataFrame([(1, "a", None), (1, "a", None), (2, "b", None), (3, None, "c")], "event_timestamp long, x string, y string")
+    stored = spark.createDataFrame([(1, "a", None), (2, "b", None), (3, "c", None)], due.schema)
+    some_due, some_stored = RF.at_incomplete_times(due, stored)
+    assert sorted(r[0] for r in some_due.collect()) == [1, 1, 3]
+    assert sorted(r[0] for r in some_stored.collect()) == [1, 3]
+
+
+def test_a_table_with_erased_rows_on_most_dates_is_replaced(spark, monkeypatch):
+    monkeypatch.setattr(RP, "event_tables", lambda *_: {})
+    monkeypatch.setattr(RP, "rewrite_partitions", None)
+    layout = B.Layout(database="t_erase_most")
+    rows = [source_row("open", n, [], user=user) for n, user in enumerate(["1.1", "1.1", "2.2"])]
+    layout.replace(layout.source, source_df(spark, rows))
+    layout.replace(layout.user_fact, project_user_fact(source_df(spark, rows)))
+    found = RP.erase_users(spark, layout, spark.createDataFrame([("1.1",)], "user_pseudo_id string"))
+    assert {tuple(r) for r in found.collect()} == {("source", 2, 1), ("user_fact", 2, 1)}

@@ -38,9 +38,9 @@ from flatfold.config import (
 )
 from flatfold.functions.dates import as_utc, day_start_micros, suffix_start_micros
 from flatfold.operators.incremental import after_high_water_mark, before_day_cutoff, high_water_mark
-from flatfold.operators.projection import flatten_event, project_source, project_user_fact
+from flatfold.operators.projection import flatten_event, project_source, project_user_fact, source_columns
 from flatfold.plans.build import FlattenOptions, Layout, event_tables, read_source, read_user_fact
-from flatfold.sources.shards import read_raw, recent_shard_window, recent_shards, scan_recent_shards
+from flatfold.sources.shards import read_raw, recent_shard_window, recent_shards, scan_recent_shards, task_count
 from flatfold.sources.tables import (
     append_table,
     drop_table,
@@ -289,10 +289,15 @@ def note_done(run: RunLog, table: str, mark: int | None, new: NewRows) -> TableR
     return TableRefresh(table, new.n, after, mark)
 
 
+def exported_rows(spark: SparkSession, raw_path: str) -> DataFrame:
+    """The whole export as source rows, each with its shard."""
+    return read_raw(spark, raw_path).select("shard_suffix", *source_columns())
+
+
 class Refresher:
     """One daily refresh run at a fixed clock, over one property's tables.
 
-    ``exported`` are the rows of the export, if they are stored in a better place than ``raw_path``.
+    ``exported`` are the export's rows as ``exported_rows`` gives them, if they are stored already.
     """
 
     def __init__(
@@ -308,7 +313,7 @@ class Refresher:
         exported: DataFrame | None = None,
     ):
         self.spark = spark
-        self.exported = read_raw(spark, raw_path) if exported is None else exported
+        self.exported = exported_rows(spark, raw_path) if exported is None else exported
         self.layout = layout
         self.as_of = as_utc(as_of)
         self.rules = rules
@@ -326,8 +331,7 @@ class Refresher:
 
     def source_rows(self, mark: int | None) -> DataFrame:
         """New source rows from the recent shards: mark < event_timestamp < cutoff."""
-        raw = recent_shards(self.exported, self.as_of, self.lookback_days)
-        return self._bounded(project_source(raw), mark).select(*SOURCE_COLUMNS)
+        return self._bounded(recent_shards(self.exported, self.as_of, self.lookback_days), mark).select(*SOURCE_COLUMNS)
 
     def user_fact_rows(self, mark: int | None) -> DataFrame:
         source = read_source(self.spark, self.layout)
@@ -512,8 +516,10 @@ def replay_daily_refreshes(
         return clocks
     first, last = recent_shard_window(clocks[0], lookback_days)[0], recent_shard_window(clocks[-1], lookback_days)[1]
     by_shard = f"{layout.source}__by_shard"
-    needed = read_raw(spark, raw_path).where(F.col("shard_suffix").between(F.lit(first), F.lit(last)))
-    replace_table(needed, layout.database, by_shard, cluster=["event_timestamp"], partition_by="shard_suffix")
+    needed = exported_rows(spark, raw_path).where(F.col("shard_suffix").between(F.lit(first), F.lit(last)))
+    # The second key splits a large shard among several tasks.
+    spread = needed.repartition(task_count(needed), "shard_suffix", F.col("event_timestamp") % 16)
+    replace_table(spread, layout.database, by_shard, partition_by="shard_suffix")
     exported = read_table(spark, layout.database, by_shard)
     run, plan = None, event_tables(spark, layout)
     for as_of in clocks:

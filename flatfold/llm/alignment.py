@@ -29,6 +29,8 @@ PIECES = "piece_bpe_32k.model"
 FREQUENT = 1 << 16
 #: Texts are aligned together up to this many bytes, which keeps the arrays of all their tokens small.
 SLICE_BYTES = 1 << 18
+#: Texts and lists of links pass between Spark and Python in batches of about this size.
+BATCH_BYTES = 1 << 22
 
 _ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
@@ -187,7 +189,7 @@ def count_links(linked: DataFrame, tokenizer_folder: str | None = None) -> DataF
             yield pa.record_batch([pa.array(link), pa.array(link % size), pa.array(n)], names=["link", "b", "n"])
 
     counts = linked.select("links").mapInArrow(tally, "link long, b long, n long").groupBy("link", "b").agg(F.sum("n").alias("n"))
-    counts = stored(counts, "link-counts")
+    counts = stored(counts, "link-counts", batch_bytes=BATCH_BYTES)
     # One row for each id of B.
     most = counts.groupBy("b").agg(F.max("n").alias("most"))
     return counts.join(most, "b").select("link", "n", (F.col("n") == F.col("most")).alias("best"))
@@ -199,7 +201,7 @@ def rate_links(aligned: DataFrame, tokenizer_folder: str | None = None) -> DataF
     n_best counts a row's links that are the most frequent ones of their id of B in all rows, ties
     included; count_sum adds up how often each of its links occurs in all rows.
     """
-    rows = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned")
+    rows = stored(aligned.withColumn("row", F.monotonically_increasing_id()), "aligned", batch_bytes=BATCH_BYTES)
     counts = stored(count_links(rows, tokenizer_folder), "rated-links")
     top = counts.orderBy(F.desc("n"), "link").limit(FREQUENT).toPandas().sort_values("link")
     frequent = rows.sparkSession.sparkContext.broadcast(tuple(top[name].to_numpy() for name in ("link", "n", "best")))
@@ -236,6 +238,7 @@ def rate_links(aligned: DataFrame, tokenizer_folder: str | None = None) -> DataF
         others.select("row", F.col("best").cast("long").alias("n_best"), F.col("n").alias("count_sum"))
     )
     sums = rated.groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    sums = stored(sums, "link-sums", batch_bytes=BATCH_BYTES)
     return rows.withColumn("n_links", F.size("links").cast("long")).drop("links").join(sums, "row").drop("row")
 
 

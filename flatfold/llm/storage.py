@@ -37,34 +37,41 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
 
 #: Makes Spark delete a query's shuffle files when the query ends, not when its driver next collects garbage.
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+#: Limits the bytes of the rows that a task hands to Python at once, besides their number.
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 @contextmanager
-def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
-    """Queries inside the block leave no shuffle files; the session's own setting returns after it."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, None)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Queries inside the block run with these settings; the session's own return after it."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
-def stored(rows: DataFrame, name: str, stays: bool = False) -> DataFrame:
+def stored(rows: DataFrame, name: str, stays: bool = False, batch_bytes: int | None = None) -> DataFrame:
     """``rows`` written once as Parquet on shared storage and read back.
 
     This cuts the lineage without tying the data to the executors that made it, and gives the
     optimizer real sizes, so a later join broadcasts the table only when it is known to be small.
     Once the table is written nothing needs the shuffles behind it, so their files go at once.
+    With ``batch_bytes``, Python functions among the steps get batches of about that size at most, which
+    keeps tasks small where single rows are large.
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     blocks = _PASSING.get()[:-1] if stays else _PASSING.get()
     if blocks:
         blocks[-1].append(path)
-    with _shuffles_deleted(spark):
+    limit = {} if batch_bytes is None else {BATCH_LIMIT: str(batch_bytes)}
+    with _settings(spark, {SHUFFLE_CLEANUP: "true"} | limit):
         rows.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,8 +1,9 @@
 import time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from flatfold.llm.storage import SHUFFLE_CLEANUP, stored
+from flatfold.llm.storage import BATCH_LIMIT, SHUFFLE_CLEANUP, stored
 
 
 def shuffle_files(spark):
@@ -21,3 +22,16 @@ def test_a_stored_table_leaves_no_shuffle_files(spark):
     assert not set(shuffle_files(spark)) - before
     assert {r.key: r["count"] for r in table.collect()} == {key: len(range(key, 1000, 7)) for key in range(7)}
     assert spark.conf.get(SHUFFLE_CLEANUP, None) == setting
+
+
+def test_large_rows_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array([batch.nbytes])], names=["n"])
+
+    before = spark.conf.get(BATCH_LIMIT)
+    rows = spark.range(0, 4000, 1, 1).select(F.sequence(F.lit(1), F.lit(1000)).alias("numbers"))
+    measured = stored(rows.mapInArrow(sizes, "n long"), "sizes", batch_bytes=1 << 20).collect()
+    assert sum(r["n"] for r in measured) > 15_000_000
+    assert max(r["n"] for r in measured) < 1_100_000
+    assert spark.conf.get(BATCH_LIMIT) == before

@@ -7,7 +7,7 @@ never ends gathers its events in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -141,29 +141,50 @@ def level_progress(source: DataFrame) -> DataFrame:
     ).withColumn("win_rate", F.try_divide("n_wins", "n_ends"))
 
 
+def channel_columns() -> list[Column]:
+    """What ``channel_value`` reads of a raw row."""
+    amounts = F.filter("event_params", lambda entry: entry["key"].isin("value", "currency"))
+    return [
+        F.col("user_pseudo_id"),
+        F.col("event_timestamp"),
+        F.col("event_name"),
+        F.col("event_value_in_usd"),
+        F.struct("traffic_source.source", "traffic_source.medium").alias("traffic_source"),
+        F.when(F.col("event_name") == "ad_impression", amounts).alias("event_params"),
+    ]
+
+
 def channel_value(events: DataFrame) -> DataFrame:
     """Per acquisition channel: its users and buyers, and what they earned in purchases and in ads paid in USD.
 
     ``events`` are raw rows, each event once. A user's channel is the first one logged, ties to the
     smallest source, then medium; users without any share a channel of nulls. Missing amounts and NaN
-    add nothing.
+    add nothing. Events are first reduced per user and logged channel, where only numbers are aggregated:
+    with text in an aggregate, Spark would sort all events.
     """
-    source, medium = F.col("traffic_source.source"), F.col("traffic_source.medium")
-    channel = F.struct(
-        "event_timestamp", source.isNull().alias("a"), source.alias("source"), medium.isNull().alias("b"), medium.alias("medium")
-    )
     buys, sees_ad = F.col("event_name") == "in_app_purchase", F.col("event_name") == "ad_impression"
     in_usd = param_string("currency", on_duplicate="first") == "USD"
 
     def total(amount):
         return F.coalesce(F.sum(F.when(~F.isnan(amount), amount)), F.lit(0.0))
 
-    users = events.where("user_pseudo_id is not null").groupBy("user_pseudo_id").agg(
-        F.min(F.when(source.isNotNull() | medium.isNotNull(), channel)).alias("channel"),
+    logged = events.where("user_pseudo_id is not null").groupBy(
+        "user_pseudo_id", F.col("traffic_source.source").alias("source"), F.col("traffic_source.medium").alias("medium")
+    ).agg(
+        # A missing time comes first.
+        F.min(F.coalesce("event_timestamp", F.lit(-1 << 63))).alias("since"),
         F.coalesce(F.max(buys), F.lit(False)).alias("buyer"),
         total(F.when(buys, F.col("event_value_in_usd"))).alias("purchase"),
         total(F.when(sees_ad & in_usd, param_double("value", on_duplicate="first"))).alias("ad"),
     )
+    source, medium = F.col("source"), F.col("medium")
+    channel = F.struct("since", source.isNull().alias("a"), source, medium.isNull().alias("b"), medium)
+    users = logged.groupBy("user_pseudo_id").agg(
+        F.min(F.when(source.isNotNull() | medium.isNotNull(), channel)).alias("channel"),
+        F.max("buyer").alias("buyer"),
+        F.sum("purchase").alias("purchase"),
+        F.sum("ad").alias("ad"),
+    )
     return users.groupBy(F.col("channel.source").alias("source"), F.col("channel.medium").alias("medium")).agg(
         F.count(F.lit(1)).alias("n_users"),
         F.count_if("buyer").alias("n_buyers"),

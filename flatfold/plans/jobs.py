@@ -467,7 +467,7 @@ def level_progress(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_value(spark: SparkSession, folder: str) -> DataFrame:
-    return J.channel_value(SH.each_event_once(raw_rows(spark, folder)))
+    return J.channel_value(SH.columns_of_each_event(raw_rows(spark, folder), J.channel_columns()))
 
 
 def crash_context(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatfold.config import RAW_SCHEMA
 from flatfold.functions.dates import shard_suffix
@@ -72,3 +73,25 @@ def each_event_once(raw: DataFrame) -> DataFrame:
     """
     events = raw.drop("shard_suffix")
     return events.repartition(task_count(raw), *events.columns).distinct()
+
+
+def _with_one_zero(column: Column, kind: T.DataType) -> Column:
+    """The value with -0.0 as 0.0 wherever it holds a double, since these are equal but are written differently."""
+    if isinstance(kind, T.DoubleType):
+        return column + F.lit(0.0)
+    if isinstance(kind, T.ArrayType):
+        return F.transform(column, lambda item: _with_one_zero(item, kind.elementType))
+    if isinstance(kind, T.StructType) and "double" in kind.simpleString():
+        fields = [_with_one_zero(column[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(column.isNotNull(), F.struct(*fields))
+    return column
+
+
+def columns_of_each_event(raw: DataFrame, columns: list[Column]) -> DataFrame:
+    """Only these columns of the rows that ``each_event_once`` gives.
+
+    A SHA-256 digest stands for the whole row, so tasks hold and exchange a fraction of its bytes.
+    """
+    whole = F.struct(*[_with_one_zero(F.col(f.name), f.dataType).alias(f.name) for f in raw.schema.fields if f.name != "shard_suffix"])
+    events = raw.select(*columns, F.unhex(F.sha2(F.to_json(whole), 256)).alias("_digest"))
+    return events.repartition(task_count(raw), "_digest").distinct().drop("_digest")

@@ -1,10 +1,11 @@
 """Screens before crashes, profile periods and channels on small rows with expected results."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from flatfold.operators import journeys, reports, timelines
 from flatfold.sources import shards
-from flatfold.sources.shards import each_event_once
+from flatfold.sources.shards import columns_of_each_event, each_event_once
 from helpers import entry, raw_df, raw_row, source_df, source_row
 
 
@@ -58,6 +59,26 @@ def test_only_whole_rows_are_repeats(spark):
     assert each_event_once(raw_df(spark, rows)).count() == 4
 
 
+def test_chosen_columns_of_each_event_keep_rows_that_differ_elsewhere(spark):
+    nan = float("nan")
+    row = raw_row("open", 1, [entry("a", d=nan), entry("b", d=0.0)]) | {"event_value_in_usd": 0.0}
+    same = [row, row | {"shard_suffix": "20260127"}, row | {"event_params": [entry("a", d=nan), entry("b", d=-0.0)], "event_value_in_usd": -0.0}]
+    others = [
+        row | {"event_bundle_sequence_id": 2}, row | {"event_previous_timestamp": 2}, row | {"event_params": None}, row | {"event_params": []},
+        row | {"event_params": [None]}, row | {"user_ltv": None}, row | {"user_ltv": {"revenue": None}},
+    ]
+    raw = raw_df(spark, same + others * 2)
+    found = columns_of_each_event(raw, [F.col("event_name")])
+    assert [tuple(r) for r in found.collect()] == [("open",)] * each_event_once(raw).count() == [("open",)] * 8
+
+
+def test_channel_value_does_not_sort_events(spark):
+    raw = raw_df(spark, [earning("open", 1, "1", ("a", "b"))])
+    plan = journeys.channel_value(columns_of_each_event(raw, journeys.channel_columns()))._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "SortAggregate" in line]
+    assert sorts and not any("event_timestamp" in line for line in sorts)
+
+
 @pytest.mark.parametrize("query", [each_event_once, reports.duplicate_events_report])
 def test_whole_rows_are_spread_by_their_number_before_they_are_compared(spark, monkeypatch, query):
     monkeypatch.setattr(shards, "ROWS_PER_TASK", 1)
